@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridgeline.context import scratch_path
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
+from ridgeline.operators.positions import number_within_groups
 from ridgeline.operators.sessions import (
     DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes,
     class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats,
@@ -16,6 +17,7 @@ from ridgeline.operators.sessions import (
 from ridgeline.sources.containers import read_key_value_container, write_key_value_container
 from ridgeline.sources.sinks import write_record_text
 from ridgeline.sources.tables import read_table
+from ridgeline.streaming.tables import overwrite_partitions, read_if_exists
 
 
 # -------------------------------------------------------------------------- sessions from the click log
@@ -75,15 +77,20 @@ def write_sessions_table(rows: DataFrame, path: str, buckets: int) -> None:
 
 
 def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, buckets: int) -> DataFrame:
-    """Merge typed events into the sessions table at ``path`` and return the table.
+    """Merge typed events into the sessions table at ``path`` (created if absent) and return the table.
 
     Affected users' sessions become the distinct union of stored and new events, renumbered; other
     users' rows are copied unchanged.  Only the buckets holding affected users are rewritten (dynamic
-    partition overwrite).  The merged buckets are checkpointed before the overwrite so the job never
-    reads files it is replacing.  Merging the same events again leaves the table unchanged.
+    partition overwrite), from content checkpointed first so the job never reads files it replaces.
+    Merging the same events again leaves the table unchanged.
     """
-    stored = spark.read.parquet(path)
-    new = new_events.select("user_id", *EVENT_FIELDS).withColumn("bucket", _bucket("user_id", buckets))
+    new = new_events.select("user_id", *EVENT_FIELDS)
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        merged = session_rows(new).withColumn("bucket", _bucket("user_id", buckets))
+        overwrite_partitions(merged, path, "bucket")
+        return spark.read.parquet(path)
+    new = new.withColumn("bucket", _bucket("user_id", buckets))
     affected = new.select("user_id").distinct()
     touched = new.select("bucket").distinct()
     in_touched = stored.join(touched, "bucket", "left_semi")
@@ -91,13 +98,7 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     events = (in_touched.join(affected, "user_id", "left_semi").select("user_id", *EVENT_FIELDS)
               .unionByName(new.drop("bucket")))
     merged = session_rows(events).withColumn("bucket", _bucket("user_id", buckets))
-    rewritten = unchanged.select(*merged.columns).unionByName(merged).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rewritten.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(unchanged.select(*merged.columns).unionByName(merged), path, "bucket")
     return spark.read.parquet(path)
 
 
@@ -110,7 +111,6 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     out = output_dir or scratch_path(spark, "session_upsert")
     raw = read_table(spark, data_dir, "click_log").select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
-    from ridgeline.operators.positions import number_within_groups
     numbered = number_within_groups(raw.withColumn("_all", F.lit(0)), ["_all"], ["_file", "_row_index"], "_pos")
     numbered = numbered.checkpoint(eager=True)
     half = numbered.count() // 2
