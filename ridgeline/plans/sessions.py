@@ -111,11 +111,11 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     out = output_dir or scratch_path(spark, "session_upsert")
     raw = read_table(spark, data_dir, "click_log").select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
-    numbered = number_within_groups(raw.withColumn("_all", F.lit(0)), ["_all"], ["_file", "_row_index"], "_pos")
+    numbered = number_within_groups(raw, [], ["_file", "_row_index"], "_pos")
     numbered = numbered.checkpoint(eager=True)
     half = numbered.count() // 2
-    earlier = numbered.filter(F.col("_pos") < half).drop("_all", "_file", "_row_index", "_pos")
-    batch = numbered.filter(F.col("_pos") >= half).drop("_all", "_file", "_row_index", "_pos")
+    earlier = numbered.filter(F.col("_pos") < half).drop("_file", "_row_index", "_pos")
+    batch = numbered.filter(F.col("_pos") >= half).drop("_file", "_row_index", "_pos")
     write_sessions_table(session_rows(parse_events(earlier)), f"{out}/sessions", buckets)
     table = upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
     return table.select("user_id", "seq", *EVENT_FIELDS)

@@ -27,7 +27,7 @@ def sorted_word_count_job(spark: SparkSession, data_dir: str, output_dir: str |
     """Word counts in ascending word order with their 1-based ``rank``; writes ``(word,count)`` lines
     globally ordered across the output files."""
     counts = T.word_count(paragraphs(spark, data_dir), "whitespace")
-    ranked = number_within_groups(counts.withColumn("_all", F.lit(0)), ["_all"], ["word"], "_pos")
+    ranked = number_within_groups(counts, [], ["word"], "_pos")
     ranked = ranked.select("word", "count", (F.col("_pos") + 1).cast("bigint").alias("rank")).checkpoint(eager=True)
     write_tuple_text(ranked, F.col("word"), F.col("count"), output_dir or scratch_path(spark, "sorted_word_count"),
                      order=[F.col("word")])
