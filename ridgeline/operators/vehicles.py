@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.text import decimal_text, int_text, long_text, missing_to_null
+from ridgeline.functions.text import decimal_text, int_text, long_text
 
 
 def flat_session_events(sessions: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def join_impressions(engagement: DataFrame, totals: DataFrame) -> DataFrame:
 
 def listing_fields(listings: DataFrame) -> DataFrame:
     """Listing events with empty fields as null and numbers typed (null when malformed)."""
-    cols = [missing_to_null(F.col(c)).alias(c) for c in listings.columns]
+    cols = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in listings.columns]
     typed = listings.select(*cols)
     return typed.select("*",
                         decimal_text(F.col("price")).alias("price_value"),
