@@ -36,7 +36,7 @@ STAT_COLUMNS = ("session_type", "event_subtype", "session_count", "total_count",
 
 # ---------------------------------------------------------------------------------------------- rows
 
-def session_rows(events: DataFrame, key: str = "user_id", max_group_rows: int = 1_000_000) -> DataFrame:
+def session_rows(events: DataFrame, key: str = "user_id", max_group_rows: int = 4_000_000) -> DataFrame:
     """One row per distinct event of each ``key`` with ``seq`` in session order.
 
     Order: event time, type, subtype, then the remaining event fields in column order, nulls first,
