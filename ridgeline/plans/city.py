@@ -50,7 +50,7 @@ def city_sessions_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """City sessions with showers sampled, placed in hash buckets of the city.
 
     Writes ``sessions/bucket=<b>/`` text lines ``((user_id,city),[<type:subtype,time,vin>, ...])``,
-    each bucket ordered by user id as text and then city, and ``counts/`` with the audit row.
+    each bucket's part files ordered by user id as text and then city, and ``counts/`` with the audit row.
     Returns the kept sessions: ``user_id, city, is_shower, bucket, events``.
     """
     out = output_dir or scratch_path(spark, "city_sessions")
@@ -67,8 +67,12 @@ def city_sessions_job(spark: SparkSession, data_dir: str, output_dir: str | None
         F.lit(">]"))
     line = F.concat(F.lit("(("), F.col("user_id"), F.lit(","), F.coalesce(F.col("city"), F.lit("null")),
                     F.lit("),"), rendered, F.lit(")"))
+    # Range-partitioned on (bucket, user_id, city): every bucket is written by as many tasks as its size
+    # needs, and its part files, read in name order, follow user id as text, then city.
+    order = [F.col("bucket"), F.col("user_id").asc_nulls_first(), F.col("city").asc_nulls_first()]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (kept.select("bucket", "user_id", "city", line.alias("value"))
-     .repartition("bucket").sortWithinPartitions("bucket", "user_id", "city")
+     .repartitionByRange(parts, *order).sortWithinPartitions(*order)
      .select("bucket", "value")
      .write.mode("errorifexists").partitionBy("bucket").text(f"{out}/sessions"))
     return kept

@@ -20,6 +20,7 @@ from ridgeline.operators.profiles import field_values
 from ridgeline.operators.vehicles import vin_engagement_with_clicks
 from ridgeline.plans.clicklog import hourly_counts
 from ridgeline.plans.sessions import upsert_sessions
+from ridgeline.sources.files import CLICK_LOG_FIELDS, text_schema
 from ridgeline.sources.tables import stream_table
 from ridgeline.streaming.tables import key_bucket, merge_distinct, overwrite_partitions, replace_keys
 
@@ -43,7 +44,9 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, table, max_files)
+    """The table as a stream; the click log always with its fixed 16-field text schema."""
+    schema = text_schema(CLICK_LOG_FIELDS) if table == "click_log" else None
+    return stream_table(spark, data_dir, table, max_files, schema)
 
 
 # ------------------------------------------------------------------------------------------ sessions

@@ -88,3 +88,14 @@ def test_merging_halves_equals_whole(spark, sf):
     halves = merge_stats(merge_stats(partials.filter(F.col("shard").isin(first))).unionByName(
         merge_stats(partials.filter(F.col("shard").isin(second)))))
     assert_same_rows(rows_of(halves), rows_of(merge_stats(partials)))
+
+
+def test_upsert_merge_is_idempotent(spark, odd, scratch):
+    raw = read_table(spark, odd, "click_log")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    path = f"{scratch}/table"
+    sessions.write_sessions_table(session_rows(parse_events(first)), path, 8)
+    once = rows_of(sessions.upsert_sessions(spark, path, parse_events(second), 8).drop("bucket"))
+    twice = rows_of(sessions.upsert_sessions(spark, path, parse_events(second), 8).drop("bucket"))
+    assert_same_rows(once, twice)
+    assert_same_rows(once, duck(odd, Q.SESSION_ROWS))

@@ -141,3 +141,18 @@ def test_price_model_matches_least_squares(spark, sf):
         fit = a @ coef
         r2 = 1 - ((b - fit) ** 2).sum() / ((b - b.mean()) ** 2).sum()
         assert abs(r["r2"] - r2) < 1e-6
+
+
+def test_city_bucket_outputs_are_ordered(spark, sf, scratch):
+    import glob
+    import os
+    city.city_sessions_job(spark, sf, f"{scratch}/out")
+    folders = sorted(glob.glob(f"{scratch}/out/sessions/bucket=*"))
+    assert [os.path.basename(f) for f in folders] == [f"bucket={b}" for b in range(6)]
+    for folder in folders:
+        keys = []
+        for part in sorted(glob.glob(f"{folder}/part-*")):
+            for line in open(part):
+                user, rest = line[2:].split(",", 1)
+                keys.append((user, rest.split("),", 1)[0]))
+        assert keys == sorted(keys, key=lambda k: (k[0], "" if k[1] == "null" else k[1]))
