@@ -66,7 +66,7 @@ def _typed_columns(raw: DataFrame) -> DataFrame:
     price = decimal_text(m["price"])
     mileage = int_text(m["mileage"])
     features = F.when(m["features"].isNull(), F.array().cast("array<string>")).otherwise(
-        F.sort_array(F.filter(F.split(m["features"], ":"), lambda x: x != "")))
+        F.sort_array(F.array_remove(F.split(m["features"], ":"), "")))
 
     type_ok = (F.col("raw_event_type").isNotNull() & rest.isNotNull() & event_type.isin(*ACTIONS)
                & event_subtype.isin(*SUBTYPES))
@@ -127,3 +127,11 @@ def dedup_events(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) ->
     user's events spread over many reducers because the key is the whole event.
     """
     return events.select(*columns).distinct()
+
+
+def quarantine_reason_counts(raw: DataFrame) -> DataFrame:
+    """Rejected rows per broken rule and per day of the raw timestamp (null when it has no date)."""
+    rejected = quarantine(raw)
+    day = F.when(F.col("event_timestamp").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+                 F.substring("event_timestamp", 1, 10).try_cast("date"))
+    return rejected.groupBy("reason", day.alias("day")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.context import scratch_path
-from ridgeline.operators.clicklog import dedup_events, parse_events, quarantine
+from ridgeline.operators.clicklog import dedup_events, parse_events, quarantine, quarantine_reason_counts as reason_counts
 from ridgeline.operators.profiles import feature_position_counts, field_value_counts
 from ridgeline.sources.sinks import write_key_value_text
 from ridgeline.sources.tables import read_table
@@ -34,6 +34,11 @@ def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(click_log(spark, data_dir))
 
 
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected click-log rows per broken rule and per day, to watch the feed's quality over time."""
+    return reason_counts(click_log(spark, data_dir))
+
+
 def dedup_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed click events (all 17 columns compared)."""
     return distinct_events(spark, data_dir)

@@ -8,8 +8,6 @@ is replacing) and overwrites just those partitions with dynamic partition overwr
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +27,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def overwrite_partitions(content: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``content`` (materialised first)."""
     spark = content.sparkSession
     shared_root(spark)
     content = content.checkpoint(eager=True)
-    with _dynamic_overwrite(spark):
-        content.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    (content.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -80,6 +68,6 @@ def merge_distinct(spark: SparkSession, path: str, new_rows: DataFrame, partitio
         merged = (stored.join(touched, partition_col, "left_semi").select(*new_rows.columns)
                   .unionByName(new_rows).distinct())
     merged = merged.checkpoint(eager=True)
-    with _dynamic_overwrite(spark):
-        merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
     return merged

@@ -90,3 +90,12 @@ def test_dedup_is_unchanged_by_doubling(spark, sf):
     once = parse_events(raw).distinct()
     twice = parse_events(raw.unionByName(raw)).distinct()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_quarantine_reason_counts_sum_to_rejected_rows(spark, odd):
+    raw = read_table(spark, odd, "click_log")
+    counts = clicklog.quarantine_reason_counts(spark, odd)
+    assert counts.agg({"rows": "sum"}).first()[0] == quarantine(raw).count()
+    by_reason = {r[0]: r[1] for r in counts.groupBy("reason").agg({"rows": "sum"}).collect()}
+    direct = {r[0]: r[1] for r in quarantine(raw).groupBy("reason").count().collect()}
+    assert by_reason == direct
