@@ -36,19 +36,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int
     """``node, component, component_size`` of an undirected graph by minimum-label propagation.
 
     ``edges`` has ``src, dst``; ``nodes`` has ``node`` (isolated nodes are their own component).
-    The component label is the smallest node of the component.
+    The component label is the smallest node of the component.  Each iteration is one join and one
+    aggregate that also keeps the previous label, so detecting convergence needs no second join.
     """
     und = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .filter(F.col("src") != F.col("dst")).distinct())
     und = _reliable(und)
     labels = _reliable(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_iterations):
-        offered = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = _reliable(new)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
+        offered = (und.join(labels, und["src"] == labels["node"])
+                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")))
+        own = labels.select("node", "label", F.col("label").alias("_own"))
+        new = _reliable(own.unionByName(offered).groupBy("node")
+                        .agg(F.min("label").alias("label"), F.min("_own").alias("_old")))
+        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     else:
@@ -63,30 +65,30 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
 
     ``edges`` has ``src, dst, weight``; a node without out-edges spreads its rank uniformly.
     r(b) = (1 - d)/V + d * (sum_a r(a) w(a,b)/out(a) + dangling/V).  Iterates until the L1 change
-    falls below ``tol``.
+    falls below ``tol``; each iteration is one join, one aggregate and one scalar action (the L1
+    change and the rank mass of nodes without out-edges).
     """
-    nodes = _reliable(nodes.select("node").distinct())
-    v = nodes.count()
-    if v == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = _reliable(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    has_out = _reliable(out.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")))
-    ranks = _reliable(nodes.withColumn("rank", F.lit(1.0 / v)))
-    dangling = 1.0 - (ranks.join(has_out, "node").agg(F.sum("rank")).first()[0] or 0.0)
+    flagged = (nodes.select("node").distinct()
+               .join(out.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left")
+               .select("node", F.coalesce("_has_out", F.lit(False)).alias("has_out")))
+    flagged = _reliable(flagged)
+    v = flagged.count()
+    if v == 0:
+        return flagged.select("node", F.lit(0.0).alias("rank"))
+    ranks = _reliable(flagged.withColumn("rank", F.lit(1.0 / v)))
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
     for _ in range(max_iterations):
-        contrib = (norm.join(ranks, norm["src"] == ranks["node"])
+        contrib = (norm.join(ranks.select("node", "rank"), norm["src"] == ranks["node"])
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         base = (1.0 - damping) / v + damping * dangling / v
-        new = (nodes.join(contrib, nodes["node"] == contrib["dst"], "left")
-               .select("node", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
-        new = _reliable(new)
-        stats = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                 .join(has_out, "node", "left")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.sum(F.when(F.col("_has_out").isNull(), F.col("rank")).otherwise(0.0)).alias("dangling"))
-                 .first())
-        ranks, dangling = new, float(stats["dangling"] or 0.0)
+        new = _reliable(ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
+            "node", "has_out", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_old")))
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
+        ranks, dangling = new.drop("_old"), float(stats["dangling"] or 0.0)
         if stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
