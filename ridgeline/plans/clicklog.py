@@ -12,12 +12,12 @@ from ridgeline.sources.sinks import write_key_value_text
 from ridgeline.sources.tables import read_table
 
 
-def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "click_log")
+def click_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "click_log", spread)
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(click_log(spark, data_dir))
+    return parse_events(click_log(spark, data_dir, spread=True))
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def parse_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected click-log rows, unchanged, with the first validation rule each breaks."""
-    return quarantine(click_log(spark, data_dir))
+    return quarantine(click_log(spark, data_dir, spread=True))
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     checkpointed once and both the delivered lines and the returned rows are read from there.
     """
     out = output_dir or scratch_path(spark, "session_build")
-    raw = read_table(spark, data_dir, "click_log")
+    raw = read_table(spark, data_dir, "click_log", spread=True)
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     rows = session_rows(parse_events(raw)).checkpoint(eager=True)
     write_record_text(session_arrays(rows), "user_id", _session_record(), f"{out}/sessions")
@@ -47,7 +47,7 @@ def session_container_job(spark: SparkSession, data_dir: str, output_dir: str |
     Returns one row per event of each record read back: ``record_key, user_id, seq`` and the event.
     """
     out = output_dir or scratch_path(spark, "session_container")
-    raw = read_table(spark, data_dir, "click_log")
+    raw = read_table(spark, data_dir, "click_log", spread=True)
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     arrays = session_arrays(session_rows(parse_events(raw)))
     write_key_value_container(arrays, "user_id", _session_record(), f"{out}/sessions")

@@ -13,7 +13,7 @@ from ridgeline.sources.tables import read_table
 
 
 def paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "paragraphs")
+    return read_table(spark, data_dir, "paragraphs", spread=True)
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

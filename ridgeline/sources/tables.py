@@ -14,9 +14,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the data folder ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` of the data folder ``data_dir``.
+
+    With ``spread`` (for jobs whose per-row work is heavy: typing, regular expressions, tokenising), an
+    input that scans into fewer splits than the session's default parallelism (a small table in one
+    file) is dealt round-robin over that many partitions so the work uses every core.  Inputs of many
+    files are left as scanned, so on a cluster this costs nothing.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
