@@ -43,19 +43,17 @@ def corpus_counts(paragraphs: DataFrame, profile: str = "whitespace", text_col:
 
 
 def approx_corpus_counts(paragraphs: DataFrame, profile: str = "whitespace", text_col: str = "value",
-                         rsd: float = 0.004) -> DataFrame:
+                         rsd: float = 0.007) -> DataFrame:
     """One row: exact lines and tokens, and a HyperLogLog++ estimate of the distinct tokens.
 
-    One pass and no shuffle of the tokens: each task keeps one sketch and the sketches are merged.
+    One pass over the paragraphs and no shuffle of the tokens: every paragraph yields at least one
+    row (``posexplode_outer``), each task keeps one sketch (2^15 registers for the default relative
+    standard deviation of 0.7%) and the sketches are merged.
     """
-    t = paragraphs.select(tokens(text_col, profile).alias("t"))
-    lines = t.select(F.lit(1).cast("bigint").alias("line"), F.size("t").cast("bigint").alias("n"),
-                     F.lit(None).cast("string").alias("w"))
-    words = t.select(F.lit(0).cast("bigint").alias("line"), F.lit(0).cast("bigint").alias("n"),
-                     F.explode("t").alias("w"))
-    return lines.unionByName(words).agg(
-        F.coalesce(F.sum("line"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("words"),
+    rows = paragraphs.select(F.posexplode_outer(tokens(text_col, profile)).alias("pos", "w"))
+    return rows.agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).cast("bigint").alias("lines"),
+        F.count("w").cast("bigint").alias("words"),
         F.approx_count_distinct("w", rsd).cast("bigint").alias("approx_distinct_words"))
 
 
