@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.functions.hashing import sampled
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
@@ -64,11 +65,22 @@ def session_arrays(rows: DataFrame, key: str = "user_id") -> DataFrame:
 
 # ---------------------------------------------------------------------------- delivered session files
 
-def delivered_sessions(session_file: DataFrame) -> DataFrame:
-    """``key, events`` from delivered ``{key, value{user_id, events}}`` records; null events read as []."""
-    return session_file.select(
-        "key", F.coalesce(F.col("value.events"), F.array().cast(
-            session_file.schema["value"].dataType["events"].dataType)).alias("events"))
+def delivered_sessions(session_file: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """``key, events`` from delivered ``{key, value{user_id, events}}`` records; null events read as [].
+
+    With ``fields``, each event keeps only those fields.  They are taken as whole nested columns
+    (``value.events.<field>``) and zipped back together, so the Parquet scan reads just those leaf
+    columns instead of every event field.
+    """
+    if fields is None:
+        events = F.col("value.events")
+        element = session_file.schema["value"].dataType["events"].dataType.elementType
+    else:
+        events = F.arrays_zip(*[F.col(f"value.events.{f}").alias(f) for f in fields])
+        full = session_file.schema["value"].dataType["events"].dataType.elementType
+        element = T.StructType([full[f] for f in fields])
+    empty = F.array().cast(T.ArrayType(element))
+    return session_file.select("key", F.coalesce(events, empty).alias("events"))
 
 
 def with_event_count(sessions: DataFrame) -> DataFrame:

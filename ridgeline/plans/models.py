@@ -11,7 +11,7 @@ from ridgeline.sources.tables import read_table
 
 def submit_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered session: probability of sending a contact form, learned from earlier sessions."""
-    return submit_propensity(sessions(spark, data_dir))
+    return submit_propensity(sessions(spark, data_dir, ("event_type", "event_subtype", "event_time", "vin", "make")))
 
 
 def paragraph_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -123,8 +123,13 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 
 # ---------------------------------------------------------------------------- delivered session files
 
-def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered_sessions(read_table(spark, data_dir, "session_file"))
+# Event fields the classification and statistics jobs read from delivered sessions.
+CLASS_FIELDS = ("event_type", "event_subtype")
+
+
+def sessions(spark: SparkSession, data_dir: str, fields=CLASS_FIELDS) -> DataFrame:
+    """Delivered sessions with events reduced to ``fields`` (all fields when ``fields`` is None)."""
+    return delivered_sessions(read_table(spark, data_dir, "session_file"), fields)
 
 
 def large_session_filter(spark: SparkSession, data_dir: str, max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
@@ -137,8 +142,9 @@ def session_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_count(classify_sessions(sessions(spark, data_dir))).select("key", "session_type", "event_count")
 
 
-def _binned(spark: SparkSession, data_dir: str, max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
-    return classify_sessions(drop_large_sessions(sessions(spark, data_dir), max_events))
+def _binned(spark: SparkSession, data_dir: str, max_events: int = DEFAULT_MAX_EVENTS, fields=CLASS_FIELDS
+            ) -> DataFrame:
+    return classify_sessions(drop_large_sessions(sessions(spark, data_dir, fields), max_events))
 
 
 def class_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rates=None) -> DataFrame:
@@ -185,7 +191,7 @@ def session_binning_job(spark: SparkSession, data_dir: str, output_dir: str | No
     go to ``counts/``.  Returns the kept sessions read back: ``key, session_type, event_count``.
     """
     out = output_dir or scratch_path(spark, "session_binning")
-    outcomes = binning_outcomes(sessions(spark, data_dir), rates, seed, max_events).checkpoint(eager=True)
+    outcomes = binning_outcomes(sessions(spark, data_dir, None), rates, seed, max_events).checkpoint(eager=True)
     kept = outcomes.filter(F.col("outcome") == "written")
     write_key_value_container(kept, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/sessions",
                               partition_by="session_type")
@@ -200,8 +206,8 @@ def binning_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return binning_counts_of(binning_outcomes(sessions(spark, data_dir), rates, seed, max_events))
 
 
-def _classified_without_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _binned(spark, data_dir).filter(F.col("session_type") != "other")
+def _classified_without_other(spark: SparkSession, data_dir: str, fields=CLASS_FIELDS) -> DataFrame:
+    return _binned(spark, data_dir, fields=fields).filter(F.col("session_type") != "other")
 
 
 def subtype_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +235,7 @@ def subtype_stats_chain_job(spark: SparkSession, data_dir: str, output_dir: str
     key/value containers, then merge every class and an all-class (``any``) row set into one text output.
     """
     out = output_dir or scratch_path(spark, "subtype_stats_chain")
-    binned = _classified_without_other(spark, data_dir)
+    binned = _classified_without_other(spark, data_dir, fields=None)
     write_key_value_container(binned, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/binned",
                               partition_by="session_type")
     stored = read_key_value_container(spark, f"{out}/binned").select(

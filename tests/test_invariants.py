@@ -58,3 +58,12 @@ def test_scans_read_only_needed_columns(spark, sf):
     df = city.city_hash_buckets(spark, sf)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city:string>" in plan
+
+
+def test_session_scans_read_only_needed_event_fields(spark, sf):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = sessions.session_classes(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "ReadSchema: struct<key:string,value:struct<events:array<struct<event_type:string,event_subtype:string>>>>" in plan
