@@ -152,7 +152,7 @@ def class_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, r
     return sample_by_class(_binned(spark, data_dir), rates, seed).select("key", "session_type")
 
 
-def _per_class_row(df: DataFrame, value_name: str, values) -> DataFrame:
+def _per_class_row(df: DataFrame, value_name: str) -> DataFrame:
     """Turn one row of per-class columns into one row per class (``session_type``, value)."""
     pairs = ", ".join(f"'{cls}', `{cls}`" for cls in SESSION_TYPES)
     return df.selectExpr(f"stack({len(SESSION_TYPES)}, {pairs}) as (session_type, {value_name})")
@@ -163,7 +163,7 @@ def class_size_estimate(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     rates = dict(DEFAULT_CLASS_RATES if rates is None else rates)
     sample = class_sample(spark, data_dir, seed, rates)
     one_row = sample.agg(*[F.count_if(F.col("session_type") == c).cast("bigint").alias(c) for c in SESSION_TYPES])
-    kept = _per_class_row(one_row, "kept", SESSION_TYPES)
+    kept = _per_class_row(one_row, "kept")
     rate = F.col("session_type")
     rate_expr = None
     for cls in SESSION_TYPES:
