@@ -18,14 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """The table ``name`` of the data folder ``data_dir``.
 
     With ``spread`` (for jobs whose per-row work is heavy: typing, regular expressions, tokenising), an
-    input that scans into fewer splits than the session's default parallelism (a small table in one
-    file) is dealt round-robin over that many partitions so the work uses every core.  Inputs of many
-    files are left as scanned, so on a cluster this costs nothing.
+    input that scans into at most a quarter as many splits as the session has cores (a small table in
+    a few files) is dealt round-robin over all cores, so the work gains at least four times the
+    parallelism for a shuffle of a small input.  Large inputs are left exactly as scanned.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() * 4 <= cores:
             df = df.repartition(cores)
     return df
 

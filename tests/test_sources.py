@@ -81,3 +81,16 @@ def test_container_round_trip_and_class_folders(spark, odd, scratch):
     one = read_key_value_container(spark, f"{scratch}/c").filter(F.col("session_type") == "big")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(session_type" in plan
+
+
+def test_session_lines_render_times_and_nulls(spark, odd, scratch):
+    from ridgeline.plans import sessions
+    sessions.session_build_job(spark, odd, f"{scratch}/out")
+    line = spark.read.text(f"{scratch}/out/sessions").first()[0]
+    user, record = line.split("\t", 1)
+    import json
+    doc = json.loads(record)
+    assert doc["user_id"] == user and doc["events"]
+    first = doc["events"][0]
+    assert len(first["event_time"]) == 26 and first["event_time"][10] == " "
+    assert set(first) >= {"trim", "cab_style", "features"}
