@@ -29,10 +29,14 @@ DEFAULT_BUCKETS = 16
 
 def _start(df: DataFrame, out: str, name: str, handler, output_mode: str = "append",
            trigger: dict | None = None) -> StreamingQuery:
+    def handle_non_empty(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            handler(batch, batch_id)
+
     writer = (df.writeStream.queryName(f"{name}_{abs(hash(out)) % 10**8}")
               .option("checkpointLocation", f"{out}/_progress")
               .outputMode(output_mode)
-              .foreachBatch(handler))
+              .foreachBatch(handle_non_empty))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
