@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the per-user, per-city session jobs return."""
+"""DuckDB SQL stating what the per-user, per-city session jobs return."""
 
 from ridgeline.plans.clicklog_sql import DEDUP_CLICK_EVENTS
 

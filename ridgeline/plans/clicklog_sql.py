@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the click-log jobs return, over the raw tables.
+"""DuckDB SQL stating what the click-log jobs return, over the raw tables.
 
 Used by the tests to check the Spark jobs against an independent formulation.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the verse and mail index jobs return.  Used by the tests."""
+"""DuckDB SQL stating what the verse and mail index jobs return.  Used by the tests."""
 
 # Accepted verse lines: non-blank, id book:chapter:verse with positive integer chapter and verse.
 PARSE_VERSE_LINES = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the session jobs return.  Used by the tests."""
+"""DuckDB SQL stating what the session jobs return.  Used by the tests."""
 
 from ridgeline.plans.clicklog_sql import DEDUP_CLICK_EVENTS
 

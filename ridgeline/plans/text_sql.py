@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the word jobs return.  Used by the tests."""
+"""DuckDB SQL stating what the word jobs return.  Used by the tests."""
 
 # Whitespace tokens: runs of characters other than space, tab, LF, CR and FF.
 _WS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables and compare results
+"""Comparison helpers: run the DuckDB statements of expected results over the same Parquet tables and compare results
 with a Spark DataFrame as multisets, with a relative tolerance for floating point values."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Click-log typing, quarantine, de-duplication and activity reports against reference SQL."""
+"""Click-log typing, quarantine, de-duplication and activity reports against their DuckDB statements."""
 
 import pytest
 from ridgeline.operators.clicklog import parse_events, quarantine
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(job(spark, data_dir)), duck(data_dir, sql))
 

@@ -1,4 +1,4 @@
-"""Verse and mail indexes against reference SQL; components against a union-find."""
+"""Verse and mail indexes against their DuckDB statements; components against a union-find."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(job(spark, data_dir)), duck(data_dir, sql))
 

@@ -1,4 +1,4 @@
-"""Session building, delivered-session jobs and statistics against reference SQL and invariants."""
+"""Session building, delivered-session jobs and statistics against their DuckDB statements and invariants."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(job(spark, data_dir)), duck(data_dir, sql))
 

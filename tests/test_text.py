@@ -1,4 +1,4 @@
-"""Word jobs against reference SQL, plus the tolerance contracts of the approximate jobs."""
+"""Word jobs against their DuckDB statements, plus the error bounds of the approximate jobs."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of(job(spark, data_dir)), duck(data_dir, sql))
 
