@@ -1,6 +1,8 @@
 """Graph jobs on edge tables: connected components and PageRank.
 
-Both iterate DataFrame joins and aggregates until a fixed point.  Each iteration's result is written
+Both iterate DataFrame joins and aggregates until a fixed point.  Connected components use the
+alternating large-star / small-star rounds of Kiveris et al. (2014), whose round count grows with the
+logarithm of the graph size rather than its diameter.  Each iteration's result is written
 with ``checkpoint()`` to the cluster's checkpoint folder, which keeps the plan small, lets a lost
 executor be recovered from the last iteration instead of the first, and costs one extra write per
 iteration.  The only values that reach the Spark driver are per-iteration scalars (rows changed,
@@ -32,29 +34,51 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """``node, component, component_size`` of an undirected graph by minimum-label propagation.
+def _undirected(df: DataFrame) -> DataFrame:
+    """Edges as (u, v) with u < v, self-loops and repeats removed."""
+    return (df.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
+            .filter(F.col("u") != F.col("v")).distinct())
 
-    ``edges`` has ``src, dst``; ``nodes`` has ``node`` (isolated nodes are their own component).
-    The component label is the smallest node of the component.  Each iteration is one join and one
-    aggregate that also keeps the previous label, so detecting convergence needs no second join.
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest member of that node's neighbourhood."""
+    both = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
+        edges.select(F.col("v").alias("a"), F.col("u").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return _undirected(both.join(smallest, "a").filter(F.col("b") > F.col("a"))
+                       .select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy(F.col("v").alias("a")).agg(F.min("u").alias("m"))
+    moved = edges.join(smallest, edges["v"] == smallest["a"]).select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _undirected(moved.unionByName(smallest.select("a", F.col("m").alias("b"))))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``node, component, component_size`` of an undirected graph (alternating large-star and
+    small-star rounds, which converge in a logarithmic number of rounds even on long paths).
+
+    ``edges`` has ``src, dst``; ``nodes`` has ``node`` (isolated nodes are their own component).  At
+    the fixed point every component is a star around its smallest node, which labels the component.
+    Each round is checkpointed; convergence is detected by comparing edge counts and contents.
     """
-    und = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .filter(F.col("src") != F.col("dst")).distinct())
-    und = _reliable(und)
-    labels = _reliable(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        offered = (und.join(labels, und["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")))
-        own = labels.select("node", "label", F.col("label").alias("_own"))
-        new = _reliable(own.unionByName(offered).groupBy("node")
-                        .agg(F.min("label").alias("label"), F.min("_own").alias("_old")))
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    current = _reliable(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
+    size = current.count()
+    for _ in range(max_rounds):
+        new = _reliable(_small_star(_large_star(current)))
+        new_size = new.count()
+        if new_size == size and new.exceptAll(current).limit(1).count() == 0:
+            current = new
             break
+        current, size = new, new_size
     else:
         raise RuntimeError("connected components did not converge")
+    centre = current.select(F.col("v").alias("node"), F.col("u").alias("label"))
+    labels = (nodes.select("node").distinct().join(centre, "node", "left")
+              .select("node", F.coalesce("label", "node").alias("label")))
+    labels = _reliable(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 

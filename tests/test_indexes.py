@@ -80,3 +80,17 @@ def test_mail_address_components_match_union_find(spark, odd):
     got = {r["address"]: (r["component"], r["component_size"])
            for r in indexes.mail_address_components(spark, odd).collect()}
     assert got == expected
+
+
+def test_components_of_long_paths_and_isolated_nodes(spark):
+    import random
+    from ridgeline.operators.graph import connected_components
+    rng = random.Random(5)
+    names = [f"n{i:04d}" for i in range(600)]
+    rng.shuffle(names)
+    path_a, path_b, alone = names[:400], names[400:590], names[590:]
+    edges = [(x, y) for p in (path_a, path_b) for x, y in zip(p, p[1:])]
+    got = {r["node"]: (r["component"], r["component_size"]) for r in connected_components(
+        spark.createDataFrame(edges, "src string, dst string"),
+        spark.createDataFrame([(n,) for n in names], "node string")).collect()}
+    assert got == _union_find_components(edges, names)
