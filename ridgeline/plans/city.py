@@ -12,7 +12,7 @@ from ridgeline.operators.city_sessions import (
     DEFAULT_BUCKETS, DEFAULT_SEED, DEFAULT_SHOWER_RATE, city_events, city_session_arrays, city_session_flags,
     session_counts, shower_kept, with_city_bucket)
 from ridgeline.operators.sessions import SUBMIT_ACTIONS
-from ridgeline.plans.clicklog import distinct_events
+from ridgeline.plans.clicklog import load_distinct_events
 from ridgeline.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def city_sessions_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def city_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: per-user city sessions (of distinct valid events) in each of the five classes."""
-    ev = distinct_events(spark, data_dir)
+    ev = load_distinct_events(spark, data_dir)
     t, s = F.col("event_type"), F.col("event_subtype")
     per_session = ev.groupBy("user_id", "city").agg(
         F.bool_or(t.isin(*SUBMIT_ACTIONS) & (s == "CONTACT_FORM")).alias("_submit"),

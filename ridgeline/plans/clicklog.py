@@ -12,41 +12,41 @@ from ridgeline.sources.sinks import write_key_value_text
 from ridgeline.sources.tables import read_table
 
 
-def click_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def load_click_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     return read_table(spark, data_dir, "click_log", spread)
 
 
-def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(click_log(spark, data_dir, spread=True))
+def load_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_events(load_click_log(spark, data_dir, spread=True))
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_events(typed_events(spark, data_dir))
+def load_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup_events(load_typed_events(spark, data_dir))
 
 
 def parse_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid click-log rows typed as events, one per valid line (repeats kept)."""
-    return typed_events(spark, data_dir)
+    return load_typed_events(spark, data_dir)
 
 
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected click-log rows, unchanged, with the first validation rule each breaks."""
-    return quarantine(click_log(spark, data_dir, spread=True))
+    return quarantine(load_click_log(spark, data_dir, spread=True))
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected click-log rows per broken rule and per day, to watch the feed's quality over time."""
-    return reason_counts(click_log(spark, data_dir))
+    return reason_counts(load_click_log(spark, data_dir))
 
 
 def dedup_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed click events (all 17 columns compared)."""
-    return distinct_events(spark, data_dir)
+    return load_distinct_events(spark, data_dir)
 
 
 def click_field_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Value frequencies of ten low-cardinality raw fields; writes ``field:value<TAB>count`` lines."""
-    counts = field_value_counts(click_log(spark, data_dir))
+    counts = field_value_counts(load_click_log(spark, data_dir))
     out = output_dir or scratch_path(spark, "click_field_profile")
     write_key_value_text(counts, F.concat_ws(":", "field", "value"), ["count"], out)
     return counts
@@ -55,7 +55,7 @@ def click_field_profile_job(spark: SparkSession, data_dir: str, output_dir: str
 def feature_position_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None
                                  ) -> DataFrame:
     """Feature frequencies by position in the raw list; writes ``position:feature<TAB>count`` lines."""
-    counts = feature_position_counts(click_log(spark, data_dir))
+    counts = feature_position_counts(load_click_log(spark, data_dir))
     out = output_dir or scratch_path(spark, "feature_position_profile")
     write_key_value_text(counts, F.concat_ws(":", F.col("position").cast("string"), "feature"), ["count"], out)
     return counts
@@ -63,14 +63,14 @@ def feature_position_profile_job(spark: SparkSession, data_dir: str, output_dir:
 
 def daily_active_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and distinct events per calendar day of the event and city."""
-    ev = distinct_events(spark, data_dir).withColumn("day", F.to_date("event_time"))
+    ev = load_distinct_events(spark, data_dir).withColumn("day", F.to_date("event_time"))
     return ev.groupBy("day", "city").agg(F.count_distinct("user_id").cast("bigint").alias("users"),
                                          F.count(F.lit(1)).cast("bigint").alias("events"))
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and users per clock hour, event type and subtype."""
-    return hourly_counts(distinct_events(spark, data_dir))
+    return hourly_counts(load_distinct_events(spark, data_dir))
 
 
 def hourly_counts(distinct: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def hourly_counts(distinct: DataFrame) -> DataFrame:
 
 def make_model_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per make and model: events, users, VINs, users who sent a contact form and their share."""
-    ev = distinct_events(spark, data_dir)
+    ev = load_distinct_events(spark, data_dir)
     contact = F.col("event_type").isin("CHANGE", "EDIT", "SUBMIT") & (F.col("event_subtype") == "CONTACT_FORM")
     agg = ev.groupBy("make", "model").agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -94,7 +94,7 @@ def make_model_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vin_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per VIN: distinct non-zero prices, their range and the first time any was seen."""
-    ev = typed_events(spark, data_dir).filter(
+    ev = load_typed_events(spark, data_dir).filter(
         F.col("vin").isNotNull() & F.col("price").isNotNull() & (F.col("price") != 0))
     return ev.groupBy("vin").agg(F.count_distinct("price").cast("bigint").alias("price_count"),
                                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
@@ -103,12 +103,12 @@ def vin_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_popularity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per body style and feature: distinct VINs carrying it."""
-    ev = typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
+    ev = load_typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
     rows = ev.select("vin", "body_style", F.explode(F.array_distinct("features")).alias("feature")).distinct()
     return rows.groupBy("body_style", "feature").agg(F.count(F.lit(1)).cast("bigint").alias("vins"))
 
 
 def approx_users_per_vin(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per VIN: HyperLogLog++ estimate of distinct users (one sketch per VIN, merged map-side)."""
-    ev = typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
+    ev = load_typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
     return ev.groupBy("vin").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))

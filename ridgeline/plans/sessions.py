@@ -127,24 +127,24 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 CLASS_FIELDS = ("event_type", "event_subtype")
 
 
-def sessions(spark: SparkSession, data_dir: str, fields=CLASS_FIELDS) -> DataFrame:
+def load_sessions(spark: SparkSession, data_dir: str, fields=CLASS_FIELDS) -> DataFrame:
     """Delivered sessions with events reduced to ``fields`` (all fields when ``fields`` is None)."""
     return delivered_sessions(read_table(spark, data_dir, "session_file"), fields)
 
 
 def large_session_filter(spark: SparkSession, data_dir: str, max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
     """Delivered sessions with at most ``max_events`` events: ``key, event_count``."""
-    return with_event_count(drop_large_sessions(sessions(spark, data_dir), max_events)).select("key", "event_count")
+    return with_event_count(drop_large_sessions(load_sessions(spark, data_dir), max_events)).select("key", "event_count")
 
 
 def session_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of every delivered session: ``key, session_type, event_count``."""
-    return with_event_count(classify_sessions(sessions(spark, data_dir))).select("key", "session_type", "event_count")
+    return with_event_count(classify_sessions(load_sessions(spark, data_dir))).select("key", "session_type", "event_count")
 
 
 def _binned(spark: SparkSession, data_dir: str, max_events: int = DEFAULT_MAX_EVENTS, fields=CLASS_FIELDS
             ) -> DataFrame:
-    return classify_sessions(drop_large_sessions(sessions(spark, data_dir, fields), max_events))
+    return classify_sessions(drop_large_sessions(load_sessions(spark, data_dir, fields), max_events))
 
 
 def class_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rates=None) -> DataFrame:
@@ -191,7 +191,7 @@ def session_binning_job(spark: SparkSession, data_dir: str, output_dir: str | No
     go to ``counts/``.  Returns the kept sessions read back: ``key, session_type, event_count``.
     """
     out = output_dir or scratch_path(spark, "session_binning")
-    outcomes = binning_outcomes(sessions(spark, data_dir, None), rates, seed, max_events).checkpoint(eager=True)
+    outcomes = binning_outcomes(load_sessions(spark, data_dir, None), rates, seed, max_events).checkpoint(eager=True)
     kept = outcomes.filter(F.col("outcome") == "written")
     write_key_value_container(kept, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/sessions",
                               partition_by="session_type")
@@ -203,7 +203,7 @@ def session_binning_job(spark: SparkSession, data_dir: str, output_dir: str | No
 def binning_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rates=None,
                    max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
     """Sessions written per class and dropped as large or by sampling (nine rows)."""
-    return binning_counts_of(binning_outcomes(sessions(spark, data_dir), rates, seed, max_events))
+    return binning_counts_of(binning_outcomes(load_sessions(spark, data_dir), rates, seed, max_events))
 
 
 def _classified_without_other(spark: SparkSession, data_dir: str, fields=CLASS_FIELDS) -> DataFrame:
@@ -243,7 +243,7 @@ def subtype_stats_chain_job(spark: SparkSession, data_dir: str, output_dir: str
     class_stats = class_subtype_moments(per_subtype_counts(stored, with_any=True))
     key = F.struct("session_type", "event_subtype")
     value = F.struct("session_count", "total_count", "sum_of_squares", "mean", "variance")
-    write_key_value_container(class_stats, key, value, f"{out}/stats")
+    write_key_value_container(class_stats, key, value, f"{out}/stats", partition_by="session_type")
     partials = read_key_value_container(spark, f"{out}/stats").select("key.*", "value.*")
     per_class = merge_stats(partials)
     overall = merge_stats(partials.withColumn("session_type", F.lit("any")))
@@ -261,7 +261,7 @@ def merge_stored_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and power-of-two size bucket: sessions and their events (0 is its own bucket)."""
-    s = with_event_count(classify_sessions(sessions(spark, data_dir)))
+    s = with_event_count(classify_sessions(load_sessions(spark, data_dir)))
     n = F.col("event_count").cast("bigint")
     low = F.when(n == 0, F.lit(0).cast("bigint")).otherwise(F.pow(F.lit(2), F.length(F.bin(n)) - 1).cast("bigint"))
     return s.groupBy("session_type", low.alias("bucket_low")).agg(
