@@ -112,8 +112,12 @@ def vin_event_report(listings: DataFrame) -> DataFrame:
         F.count("event").cast("bigint").alias("count"))
 
 
-def price_quantiles(listings: DataFrame, accuracy: int = 100000) -> DataFrame:
-    """Per (make, model): exact count and approximate median and 90th percentile of distinct prices."""
+def price_quantiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per (make, model): exact count and approximate median and 90th percentile of distinct prices.
+
+    ``percentile_approx`` keeps one bounded quantile summary per group (rank error at most
+    ``n / accuracy``, a tenth of the 1% a dashboard tolerates), merged across tasks.
+    """
     rows = (listing_fields(listings)
             .filter(F.col("price_value").isNotNull() & (F.col("price_value") != 0))
             .select("vin", "make", "model", "price_value").distinct())
