@@ -88,3 +88,20 @@ FROM ({_LISTINGS.replace('NULLIF("year", \'\') AS "year"', '"year"')})
 WHERE p IS NOT NULL AND p <> 0 AND mi IS NOT NULL AND make IS NOT NULL
   AND regexp_full_match("year", '-?[0-9]+')
 """
+
+VIN_FUNNEL = f"""
+WITH e AS (SELECT * FROM ({DEDUP_CLICK_EVENTS}) WHERE vin IS NOT NULL),
+eng AS (
+  SELECT vin, count(DISTINCT user_id) AS users,
+    count(DISTINCT CASE WHEN event_type = 'CLICK' THEN user_id END) AS clickers,
+    count(DISTINCT CASE WHEN event_type IN ('CHANGE', 'EDIT', 'SUBMIT') AND event_subtype = 'CONTACT_FORM'
+                        THEN user_id END) AS contacts
+  FROM e GROUP BY vin
+), imp AS ({IMPRESSION_TOTALS})
+SELECT coalesce(eng.vin, imp.vin) AS vin, coalesce(imp.marketplace_srps, 0) AS marketplace_srps,
+  coalesce(imp.marketplace_vdps, 0) AS marketplace_vdps, coalesce(eng.users, 0) AS users,
+  coalesce(eng.clickers, 0) AS clickers, coalesce(eng.contacts, 0) AS contacts,
+  CASE WHEN coalesce(imp.marketplace_vdps, 0) > 0
+       THEN coalesce(eng.contacts, 0) * 1000.0 / imp.marketplace_vdps END AS contacts_per_1000_vdps
+FROM eng FULL OUTER JOIN imp ON eng.vin = imp.vin
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("listing_price_report_job", vehicles.listing_price_report_job, Q.LISTING_PRICE_REPORT),
     ("listing_mileage_report_job", vehicles.listing_mileage_report_job, Q.LISTING_MILEAGE_REPORT),
     ("listing_vin_event_report_job", vehicles.listing_vin_event_report_job, Q.LISTING_VIN_EVENT_REPORT),
+    ("vin_funnel", vehicles.vin_funnel, Q.VIN_FUNNEL),
     ("city_shower_flags", city.city_shower_flags, C.CITY_SHOWER_FLAGS),
     ("shower_sample", city.shower_sample, C.SHOWER_SAMPLE),
     ("city_session_counts", city.city_session_counts, C.CITY_SESSION_COUNTS),
