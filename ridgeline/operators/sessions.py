@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ridgeline.functions.hashing import sampled
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, SESSION_ORDER, SUBTYPES, dedup_events
-from ridgeline.operators.positions import number_within_groups
+from ridgeline.operators.positions import number_within_groups, running_sum_within_groups
 
 # Session classes in rule order; the first matching rule wins.
 SESSION_TYPES = ("submitter", "clicker", "shower", "visitor", "other")
@@ -50,6 +50,26 @@ def session_rows(events: DataFrame, key: str = "user_id", max_group_rows: int =
     return numbered.select(key, "seq", *EVENT_FIELDS)
 
 
+def gap_sessions(rows: DataFrame, gap_minutes: int = 30, key: str = "user_id",
+                 slice_rows: int = 4_000_000) -> DataFrame:
+    """Split each key's session rows (with ``seq``) wherever more than ``gap_minutes`` pass between
+    consecutive events: ``key, session_index, start_time, end_time, events``.
+
+    The previous event comes from a join on (key, seq - 1), and the session index is a running sum of
+    the "starts a session" flags computed in position slices, so a crawler's rows are spread over
+    many tasks.
+    """
+    prev = rows.select(key, (F.col("seq") + 1).alias("seq"), F.col("event_time").alias("_prev_time"))
+    flagged = rows.select(key, "seq", "event_time").join(prev, [key, "seq"], "left").withColumn(
+        "_starts", F.when(F.col("_prev_time").isNull()
+                          | (F.col("event_time") > F.col("_prev_time") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")),
+                          F.lit(1)).otherwise(F.lit(0)))
+    indexed = running_sum_within_groups(flagged, [key], "seq", "_starts", "_index", slice_rows)
+    return indexed.groupBy(key, (F.col("_index") - 1).cast("int").alias("session_index")).agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
+        F.count(F.lit(1)).cast("bigint").alias("events"))
+
+
 def session_arrays(rows: DataFrame, key: str = "user_id") -> DataFrame:
     """Sessions as ``key, events`` with events ordered by ``seq``.
 

@@ -11,7 +11,7 @@ from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
 from ridgeline.operators.positions import number_within_groups
 from ridgeline.operators.sessions import (
-    DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes,
+    DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes, gap_sessions,
     class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats,
     per_subtype_counts, sample_by_class, session_arrays, session_rows, with_event_count)
 from ridgeline.sources.containers import read_key_value_container, write_key_value_container
@@ -63,6 +63,13 @@ def read_session_container(spark: SparkSession, path: str) -> DataFrame:
                            *[F.col("e")[f].alias(f) for f in EVENT_FIELDS])
 
 
+def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of distinct valid events cut wherever more than ``gap_minutes`` pass without an event:
+    ``user_id, session_index, start_time, end_time, events``."""
+    raw = read_table(spark, data_dir, "click_log", spread=True)
+    return gap_sessions(session_rows(parse_events(raw)), gap_minutes)
+
+
 # --------------------------------------------------------------------------------------- upsert merge
 
 def _bucket(col: str, buckets: int):

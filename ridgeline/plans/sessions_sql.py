@@ -113,3 +113,17 @@ FROM ({DEDUP_CLICK_EVENTS})
 """
 
 SESSION_CONTAINER_ROWS = f"SELECT user_id AS record_key, * FROM ({SESSION_ROWS})"
+
+SESSION_GAP_SPLIT = f"""
+WITH r AS ({SESSION_ROWS}),
+f AS (
+  SELECT user_id, seq, event_time,
+    CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY seq) IS NULL
+           OR event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY seq) + INTERVAL 30 MINUTE
+         THEN 1 ELSE 0 END AS starts
+  FROM r
+), i AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY seq) - 1 AS session_index FROM f)
+SELECT user_id, CAST(session_index AS INTEGER) AS session_index, min(event_time) AS start_time,
+  max(event_time) AS end_time, count(*) AS events
+FROM i GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("merge_stored_stats", sessions.merge_stored_stats, Q.MERGE_STORED_STATS),
     ("session_length_histogram", sessions.session_length_histogram, Q.SESSION_LENGTH_HISTOGRAM),
     ("session_build_job", sessions.session_build_job, Q.SESSION_ROWS),
+    ("session_gap_split", sessions.session_gap_split, Q.SESSION_GAP_SPLIT),
     ("session_container_job", sessions.session_container_job, Q.SESSION_CONTAINER_ROWS),
     ("session_upsert_merge", sessions.session_upsert_merge, Q.SESSION_ROWS),
     ("click_stream_sessions", streams.click_stream_sessions, Q.SESSION_ROWS),
@@ -99,3 +100,9 @@ def test_upsert_merge_is_idempotent(spark, odd, scratch):
     twice = rows_of(sessions.upsert_sessions(spark, path, parse_events(second), 8).drop("bucket"))
     assert_same_rows(once, twice)
     assert_same_rows(once, duck(odd, Q.SESSION_ROWS))
+
+
+def test_gap_split_in_small_slices_matches_sql(spark, sf):
+    from ridgeline.operators.sessions import gap_sessions
+    rows = session_rows(parse_events(read_table(spark, sf, "click_log")), max_group_rows=50)
+    assert_same_rows(rows_of(gap_sessions(rows, 30, slice_rows=7)), duck(sf, Q.SESSION_GAP_SPLIT))
