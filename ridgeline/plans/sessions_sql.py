@@ -127,3 +127,7 @@ SELECT user_id, CAST(session_index AS INTEGER) AS session_index, min(event_time)
   max(event_time) AS end_time, count(*) AS events
 FROM i GROUP BY ALL
 """
+
+SESSION_BINNING = f"""
+SELECT key, session_type, event_count FROM ({CLASSIFIED_SESSIONS}) WHERE event_count <= 100 AND {_DRAW} < {_RATE}
+"""

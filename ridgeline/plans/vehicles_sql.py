@@ -105,3 +105,8 @@ SELECT coalesce(eng.vin, imp.vin) AS vin, coalesce(imp.marketplace_srps, 0) AS m
        THEN coalesce(eng.contacts, 0) * 1000.0 / imp.marketplace_vdps END AS contacts_per_1000_vdps
 FROM eng FULL OUTER JOIN imp ON eng.vin = imp.vin
 """
+
+CLICK_STREAM_VIN_ENGAGEMENT = f"""
+WITH j AS ({CLICK_VIN_IMPRESSIONS})
+SELECT vin, unique_users, clicks, edit_contact_form FROM j
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("class_sample", sessions.class_sample, Q.CLASS_SAMPLE),
     ("class_size_estimate", sessions.class_size_estimate, Q.CLASS_SIZE_ESTIMATE),
     ("binning_counts", sessions.binning_counts, Q.BINNING_COUNTS),
+    ("session_binning_job", sessions.session_binning_job, Q.SESSION_BINNING),
     ("subtype_stats", sessions.subtype_stats, Q.SUBTYPE_STATS),
     ("session_size_stats", sessions.session_size_stats, Q.SESSION_SIZE_STATS),
     ("subtype_stats_overall", sessions.subtype_stats_overall, Q.SUBTYPE_STATS_OVERALL),

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ridgeline.plans import city, vehicles
+from ridgeline.streaming import jobs as streams
 from ridgeline.plans import city_sql as C
 from ridgeline.plans import vehicles_sql as Q
 from ridgeline.plans.clicklog_sql import DEDUP_CLICK_EVENTS, TYPED_CLICK_EVENTS
@@ -20,6 +21,7 @@ CASES = [
     ("listing_mileage_report_job", vehicles.listing_mileage_report_job, Q.LISTING_MILEAGE_REPORT),
     ("listing_vin_event_report_job", vehicles.listing_vin_event_report_job, Q.LISTING_VIN_EVENT_REPORT),
     ("vin_funnel", vehicles.vin_funnel, Q.VIN_FUNNEL),
+    ("click_stream_vin_engagement", streams.click_stream_vin_engagement, Q.CLICK_STREAM_VIN_ENGAGEMENT),
     ("city_shower_flags", city.city_shower_flags, C.CITY_SHOWER_FLAGS),
     ("shower_sample", city.shower_sample, C.SHOWER_SAMPLE),
     ("city_session_counts", city.city_session_counts, C.CITY_SESSION_COUNTS),
