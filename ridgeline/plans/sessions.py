@@ -198,11 +198,14 @@ def session_binning_job(spark: SparkSession, data_dir: str, output_dir: str | No
     go to ``counts/``.  Returns the kept sessions read back: ``key, session_type, event_count``.
     """
     out = output_dir or scratch_path(spark, "session_binning")
-    outcomes = binning_outcomes(load_sessions(spark, data_dir, None), rates, seed, max_events).checkpoint(eager=True)
-    kept = outcomes.filter(F.col("outcome") == "written")
+    # Outcomes are pure functions of each session, so the full sessions (for the containers) and the
+    # type/subtype-only sessions (for the audit counts) are two scans that always agree.
+    kept = binning_outcomes(load_sessions(spark, data_dir, None), rates, seed, max_events).filter(
+        F.col("outcome") == "written")
     write_key_value_container(kept, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/sessions",
                               partition_by="session_type")
-    binning_counts_of(outcomes).coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
+    counts = binning_counts_of(binning_outcomes(load_sessions(spark, data_dir), rates, seed, max_events))
+    counts.coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
     back = read_key_value_container(spark, f"{out}/sessions")
     return back.select("key", "session_type", F.size("value.events").cast("int").alias("event_count"))
 

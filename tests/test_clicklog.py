@@ -34,6 +34,7 @@ def test_accepted_plus_quarantined_equals_input(spark, odd):
 
 
 def test_first_broken_rule_is_reported(spark):
+    # made-up log rows: one valid template and copies that each break one rule
     fields = ["user_id", "event_type", "event_timestamp", "city", "vin", "vehicle_condition", "year", "make",
               "model", "trim", "body_style", "cab_style", "price", "mileage", "free_carfax_report", "features"]
     good = ["1", "edit contact form", "2026-03-01 10:00:00.000000", "Oakhaven", "V1", "Used", "2015", "Acme",
