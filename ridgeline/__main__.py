@@ -1,7 +1,7 @@
 """Run one job from the command line, for ``spark-submit`` or a scheduler.
 
-    spark-submit --master yarn -m ridgeline <job> <data_dir> [<output_dir>]
-    python -m ridgeline <job> <data_dir> [<output_dir>]
+    python -m ridgeline <job> <data_dir> <output_dir>
+    spark-submit --py-files ridgeline.zip ridgeline/__main__.py <job> <data_dir> <output_dir>
 
 The result is written as Parquet to ``<output_dir>/result`` (jobs that deliver their own files also
 write them below ``<output_dir>``).  ``python -m ridgeline --list`` prints the job names.
