@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ridgeline.context import scratch_path
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
-from ridgeline.operators.positions import number_within_groups
 from ridgeline.operators.sessions import (
     DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes, gap_sessions,
     class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats,
@@ -109,20 +108,33 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     return spark.read.parquet(path)
 
 
-def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         buckets: int = 16) -> DataFrame:
-    """Store sessions of the earlier half of the log (by file order), then upsert the rest into them.
+def split_by_file_order(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first half of the rows in file order (file path, then row index within the file) and the rest.
 
-    File order is (file path, row index within the file); the split point is half the row count.
+    Only per-file row counts reach the Spark driver (one row per input file); the split itself is a
+    filter on the scan's file path and row index, so no row is numbered or moved.
     """
+    meta = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    per_file = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).orderBy("_file").collect()
+    half = sum(r["n"] for r in per_file) // 2
+    split_file, split_row, seen = None, 0, 0
+    for r in per_file:
+        if seen + r["n"] > half:
+            split_file, split_row = r["_file"], half - seen
+            break
+        seen += r["n"]
+    if split_file is None:
+        earlier = F.lit(True)
+    else:
+        earlier = (F.col("_file") < split_file) | ((F.col("_file") == split_file) & (F.col("_row") < split_row))
+    return (meta.filter(earlier).drop("_file", "_row"), meta.filter(~earlier).drop("_file", "_row"))
+
+
+def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         buckets: int = 16) -> DataFrame:
+    """Store sessions of the earlier half of the log (by file order), then upsert the rest into them."""
     out = output_dir or scratch_path(spark, "session_upsert")
-    raw = read_table(spark, data_dir, "click_log").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
-    numbered = number_within_groups(raw, [], ["_file", "_row_index"], "_pos")
-    numbered = numbered.checkpoint(eager=True)
-    half = numbered.count() // 2
-    earlier = numbered.filter(F.col("_pos") < half).drop("_file", "_row_index", "_pos")
-    batch = numbered.filter(F.col("_pos") >= half).drop("_file", "_row_index", "_pos")
+    earlier, batch = split_by_file_order(read_table(spark, data_dir, "click_log"))
     write_sessions_table(session_rows(parse_events(earlier)), f"{out}/sessions", buckets)
     table = upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
     return table.select("user_id", "seq", *EVENT_FIELDS)

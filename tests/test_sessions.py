@@ -107,3 +107,13 @@ def test_gap_split_in_small_slices_matches_sql(spark, sf):
     from ridgeline.operators.sessions import gap_sessions
     rows = session_rows(parse_events(read_table(spark, sf, "click_log")), max_group_rows=50)
     assert_same_rows(rows_of(gap_sessions(rows, 30, slice_rows=7)), duck(sf, Q.SESSION_GAP_SPLIT))
+
+
+def test_split_by_file_order_halves_the_rows(spark, odd, scratch):
+    table = read_table(spark, odd, "click_log")
+    table.repartition(3).write.parquet(f"{scratch}/click_log.parquet")
+    raw = read_table(spark, scratch, "click_log")
+    earlier, later = sessions.split_by_file_order(raw)
+    n = raw.count()
+    assert earlier.count() == n // 2 and later.count() == n - n // 2
+    assert_same_rows(rows_of(earlier.unionByName(later)), rows_of(raw))
