@@ -92,3 +92,17 @@ def city_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_session.groupBy("city", cls.alias("session_type")).agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"))
 
+
+
+def city_bucket_balance(spark: SparkSession, data_dir: str, rate: int = DEFAULT_SHOWER_RATE,
+                        seed: int = DEFAULT_SEED, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per city hash bucket: cities, city sessions and their events before and after shower sampling,
+    to check how evenly the bucket outputs of the city-session job are filled."""
+    flags = with_city_bucket(city_session_flags(_city_events(spark, data_dir)), buckets)
+    kept = shower_kept(F.col("is_shower"), rate, seed)
+    return flags.groupBy("bucket").agg(
+        (F.count_distinct("city") + F.max(F.col("city").isNull().cast("int"))).cast("bigint").alias("cities"),
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.count_if(kept).cast("bigint").alias("kept_sessions"),
+        F.sum("event_count").cast("bigint").alias("events"),
+        F.sum(F.when(kept, F.col("event_count")).otherwise(0)).cast("bigint").alias("kept_events"))
