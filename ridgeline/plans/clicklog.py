@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.context import scratch_path
 from ridgeline.operators.clicklog import dedup_events, parse_events, quarantine, quarantine_reason_counts as reason_counts
+from ridgeline.operators.positions import number_within_groups
 from ridgeline.operators.profiles import feature_position_counts, field_value_counts
 from ridgeline.sources.sinks import write_key_value_text
 from ridgeline.sources.tables import read_table
@@ -112,3 +113,20 @@ def approx_users_per_vin(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     """Per VIN: HyperLogLog++ estimate of distinct users (one sketch per VIN, merged map-side)."""
     ev = load_typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
     return ev.groupBy("vin").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+
+
+def repricing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a VIN's listed (non-zero) price in event-time order: ``vin, changed_at,
+    old_price, new_price``.
+
+    Distinct (vin, time, price) observations are numbered per VIN in time order with the skew-safe
+    numbering (a heavily viewed VIN is split into time slices), and consecutive observations are
+    paired by a join on (vin, position), so no VIN is ever processed by a single task.
+    """
+    seen = (load_typed_events(spark, data_dir)
+            .filter(F.col("vin").isNotNull() & F.col("price").isNotNull() & (F.col("price") != 0))
+            .select("vin", "event_time", "price").distinct())
+    numbered = number_within_groups(seen, ["vin"], ["event_time", "price"], "k", split_col="event_time")
+    previous = numbered.select("vin", (F.col("k") + 1).alias("k"), F.col("price").alias("old_price"))
+    return (numbered.join(previous, ["vin", "k"]).filter(F.col("price") != F.col("old_price"))
+            .select("vin", F.col("event_time").alias("changed_at"), "old_price", F.col("price").alias("new_price")))

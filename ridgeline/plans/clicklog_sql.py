@@ -118,3 +118,11 @@ GROUP BY ALL
 APPROX_USERS_PER_VIN_EXACT = f"""
 SELECT vin, count(DISTINCT user_id) AS approx_users FROM ({TYPED_CLICK_EVENTS}) WHERE vin IS NOT NULL GROUP BY vin
 """
+
+REPRICING_EVENTS = f"""
+WITH s AS (SELECT DISTINCT vin, event_time, price FROM ({TYPED_CLICK_EVENTS})
+           WHERE vin IS NOT NULL AND price IS NOT NULL AND price <> 0),
+o AS (SELECT vin, event_time, price, lag(price) OVER (PARTITION BY vin ORDER BY event_time, price) AS old_price FROM s)
+SELECT vin, event_time AS changed_at, old_price, price AS new_price FROM o
+WHERE old_price IS NOT NULL AND old_price <> price
+"""

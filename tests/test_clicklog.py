@@ -18,6 +18,7 @@ CASES = [
      Q.FEATURE_POPULARITY_BY_BODY_STYLE),
     ("click_field_profile_job", clicklog.click_field_profile_job, Q.CLICK_FIELD_PROFILE),
     ("feature_position_profile_job", clicklog.feature_position_profile_job, Q.FEATURE_POSITION_PROFILE),
+    ("repricing_events", clicklog.repricing_events, Q.REPRICING_EVENTS),
 ]
 
 
