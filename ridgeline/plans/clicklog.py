@@ -65,8 +65,7 @@ def feature_position_profile_job(spark: SparkSession, data_dir: str, output_dir:
 def daily_active_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and distinct events per calendar day of the event and city."""
     ev = load_distinct_events(spark, data_dir).withColumn("day", F.to_date("event_time"))
-    return ev.groupBy("day", "city").agg(F.count_distinct("user_id").cast("bigint").alias("users"),
-                                         F.count(F.lit(1)).cast("bigint").alias("events"))
+    return _events_and_users(ev, ["day", "city"]).select("day", "city", "users", "events")
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +73,18 @@ def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_counts(load_distinct_events(spark, data_dir))
 
 
+def _events_and_users(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Events and distinct users per ``keys``, as two plain aggregates (per user, then per key) instead
+    of a distinct count, so both steps combine map-side."""
+    per_user = events.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("events"),
+                                       F.count(F.lit(1)).cast("bigint").alias("users"))
+
+
 def hourly_counts(distinct: DataFrame) -> DataFrame:
+    """Distinct events and users per clock hour, event type and subtype of distinct typed events."""
     ev = distinct.withColumn("hour_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
-    return ev.groupBy("hour_start", "event_type", "event_subtype").agg(
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count_distinct("user_id").cast("bigint").alias("users"))
+    return _events_and_users(ev, ["hour_start", "event_type", "event_subtype"])
 
 
 def make_model_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
