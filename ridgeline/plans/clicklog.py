@@ -91,12 +91,19 @@ def make_model_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per make and model: events, users, VINs, users who sent a contact form and their share."""
     ev = load_distinct_events(spark, data_dir)
     contact = F.col("event_type").isin("CHANGE", "EDIT", "SUBMIT") & (F.col("event_subtype") == "CONTACT_FORM")
-    agg = ev.groupBy("make", "model").agg(
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count_distinct("user_id").cast("bigint").alias("users"),
-        F.count_distinct("vin").cast("bigint").alias("vins"),
-        F.count_distinct(F.when(contact, F.col("user_id"))).cast("bigint").alias("contact_users"))
-    return agg.withColumn("contact_rate", F.col("contact_users") / F.col("users"))
+    keys = ["make", "model"]
+    # Per user first (events and whether they sent a contact form), then per make and model; VINs are
+    # counted the same way.  Plain aggregates combine map-side, unlike several distinct counts.
+    per_user = ev.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_n"), F.bool_or(contact).alias("_c"))
+    users = per_user.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("events"),
+                                        F.count(F.lit(1)).cast("bigint").alias("users"),
+                                        F.count_if("_c").cast("bigint").alias("contact_users"))
+    vins = (ev.filter(F.col("vin").isNotNull()).select(*keys, "vin").distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("vins")))
+    joined = users.join(vins, [users[k].eqNullSafe(vins[k]) for k in keys], "left")
+    return joined.select(*[users[k] for k in keys], "events", "users",
+                         F.coalesce("vins", F.lit(0)).cast("bigint").alias("vins"), "contact_users",
+                         (F.col("contact_users") / F.col("users")).alias("contact_rate"))
 
 
 def vin_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
