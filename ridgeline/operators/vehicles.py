@@ -31,17 +31,18 @@ def vin_engagement(events: DataFrame, key: str = "key") -> DataFrame:
 
 
 def vin_click_map(events: DataFrame, key: str = "key") -> DataFrame:
-    """Per VIN: map of click subtype -> distinct sessions that clicked it (empty map if none)."""
-    with_vin = events.filter(F.col("vin").isNotNull())
-    clicks = (with_vin.filter(F.col("event_type") == "CLICK")
-              .select("vin", "event_subtype", key).distinct()
-              .groupBy("vin", "event_subtype").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-              .groupBy("vin")
-              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("event_subtype", "n"))))
-                   .alias("clicks")))
-    vins = with_vin.select("vin").distinct()
-    empty = F.create_map().cast("map<string,bigint>")
-    return vins.join(clicks, "vin", "left").select("vin", F.coalesce("clicks", empty).alias("clicks"))
+    """Per VIN: map of click subtype -> distinct sessions that clicked it (empty map if none).
+
+    One chain of aggregates and no join: (vin, session, clicked subtype or null) triples are made
+    distinct, counted per (vin, subtype) with the null subtype standing for "seen", and folded into
+    one map per VIN (at most one entry per subtype).
+    """
+    clicked = F.when(F.col("event_type") == "CLICK", F.col("event_subtype"))
+    triples = events.filter(F.col("vin").isNotNull()).select("vin", key, clicked.alias("_sub")).distinct()
+    per_sub = triples.groupBy("vin", "_sub").agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
+    entry = F.when(F.col("_sub").isNotNull(), F.struct(F.col("_sub").alias("event_subtype"), F.col("_n").alias("n")))
+    return per_sub.groupBy("vin").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).cast("map<string,bigint>").alias("clicks"))
 
 
 def vin_engagement_with_clicks(events: DataFrame, key: str = "key") -> DataFrame:
