@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.context import shared_root
+from ridgeline.operators.skew import join_groups
 
 
 def _reliable(df: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     of one per pair; the per-group minimum is a partial aggregate, so a huge group is no hot spot.
     """
     pairs = memberships.select(group, member).filter(F.col(member).isNotNull()).distinct()
-    hub = pairs.groupBy(group).agg(F.min(member).alias("_hub"))
-    return (pairs.join(hub, group).select(F.col(member).alias("src"), F.col("_hub").alias("dst"))
+    hub = pairs.groupBy(group).agg(F.min(member).alias("_hub"), F.count(F.lit(1)).alias("_size"))
+    return (join_groups(pairs.filter(F.col(group).isNotNull()), hub, group, member, "_size")
+            .select(F.col(member).alias("src"), F.col("_hub").alias("dst"))
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
@@ -44,15 +46,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of that node's neighbourhood."""
     both = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return _undirected(both.join(smallest, "a").filter(F.col("b") > F.col("a"))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("size"))
+    return _undirected(join_groups(both.filter(F.col("b") > F.col("a")), smallest, "a", "b")
                        .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy(F.col("v").alias("a")).agg(F.min("u").alias("m"))
-    moved = edges.join(smallest, edges["v"] == smallest["a"]).select(F.col("u").alias("a"), F.col("m").alias("b"))
+    smallest = edges.groupBy(F.col("v").alias("a")).agg(F.min("u").alias("m"), F.count(F.lit(1)).alias("size"))
+    moved = (join_groups(edges.select("u", F.col("v").alias("a")), smallest, "a", "u")
+             .select(F.col("u").alias("a"), F.col("m").alias("b")))
     return _undirected(moved.unionByName(smallest.select("a", F.col("m").alias("b"))))
 
 
@@ -80,7 +83,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
               .select("node", F.coalesce("label", "node").alias("label")))
     labels = _reliable(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    return join_groups(labels, sizes, "label", "node", "component_size").select("node", F.col("label").alias("component"), "component_size")
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -115,4 +118,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         ranks, dangling = new.drop("_old"), float(stats["dangling"] or 0.0)
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("node", "rank")
