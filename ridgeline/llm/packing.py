@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -105,7 +106,8 @@ class ByteTokens(dict):
         self.limit = limit
 
     def encode(self, text: str) -> bytes:
-        return self.coder.encode_to_numpy(text, allowed_special="all").tobytes()
+        ids = self.coder.encode(text, allowed_special="all") if "<|" in text else self.coder.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, part: str) -> bytes:
         ids = self.encode(" " + part)
