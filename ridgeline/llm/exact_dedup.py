@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.context import shared_root
 from ridgeline.operators.skew import join_groups
 
 #: Groups are recognised in the last pass by this many buckets of (length, hash), the rows of one broadcast.
@@ -28,6 +29,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Null and empty texts are equal to each other.  Rows that repeat an id share its decision.  A row without
     an id stays only if no equal text has one.  An empty table gives no rows; other columns are ignored.
     """
+    shared_root(docs.sparkSession)
     body = normalised(text)
     length, start = F.length(body), F.xxhash64(F.left(body, F.lit(prefix)))
     bucket = F.pmod(F.xxhash64(length, start), F.lit(BUCKETS))
@@ -35,7 +37,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
               .groupBy("length", "start", "_bucket").count().filter("count > 1").select("_bucket").distinct())
     rows = (docs.select(F.col(doc_id).alias("doc_id"), body.alias("_body"), bucket.alias("_of"))
             .join(F.broadcast(shared), F.col("_of") == F.col("_bucket"), "left")
-            .select("doc_id", F.when(F.col("_bucket").isNotNull(), F.sha2("_body", 256)).alias("content")))
+            .select("doc_id", F.when(F.col("_bucket").isNotNull(), F.sha2("_body", 256)).alias("content")).checkpoint())
     groups = (rows.filter("content is not null").groupBy("content")
               .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size")))
     found = join_groups(rows, groups, "content", "doc_id")
