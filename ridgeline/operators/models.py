@@ -34,7 +34,9 @@ def _is_label_event(e):
 def session_features(sessions: DataFrame) -> DataFrame:
     """``key, first_time, label`` and numeric feature columns ``f_*`` of delivered sessions."""
     ev = F.col("events")
-    other = F.filter(ev, lambda e: ~F.coalesce(_is_label_event(e), F.lit(False)))
+    # Only what precedes the first contact form: later events would give the answer away.
+    first = F.array_position(F.transform(ev, lambda e: F.coalesce(_is_label_event(e), F.lit(False))), True)
+    other = F.when(first > 0, F.slice(ev, F.lit(1), (first - 1).cast("int"))).otherwise(ev)
     def count_where(field, value):
         return F.size(F.filter(other, lambda e: e[field] == value)).cast("double")
 

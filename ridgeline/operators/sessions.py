@@ -37,17 +37,16 @@ STAT_COLUMNS = ("session_type", "event_subtype", "session_count", "total_count",
 
 # ---------------------------------------------------------------------------------------------- rows
 
-def session_rows(events: DataFrame, key: str = "user_id", max_group_rows: int = 4_000_000) -> DataFrame:
+def session_rows(events: DataFrame, key: str = "user_id") -> DataFrame:
     """One row per distinct event of each ``key`` with ``seq`` in session order.
 
     Order: event time, type, subtype, then the remaining event fields in column order, nulls first,
-    features compared element by element.  Users with more than ``max_group_rows`` events are
-    numbered in time slices by several tasks.
+    features compared element by element.  Users with many events are numbered by
+    several tasks.
     """
     distinct = dedup_events(events)
-    numbered = number_within_groups(distinct, [key], SESSION_ORDER, "seq", split_col="event_time",
-                                    max_group_rows=max_group_rows)
-    return numbered.select(key, "seq", *EVENT_FIELDS)
+    numbered = number_within_groups(distinct, [key], SESSION_ORDER, "seq")
+    return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS)
 
 
 def gap_sessions(rows: DataFrame, gap_minutes: int = 30, key: str = "user_id",

@@ -64,14 +64,6 @@ def impression_totals(impressions: DataFrame) -> DataFrame:
         F.sum(F.when(~srp, F.col("n")).otherwise(0)).cast("bigint").alias("marketplace_vdps"))
 
 
-def join_impressions(engagement: DataFrame, totals: DataFrame) -> DataFrame:
-    """Left outer join on VIN: every engaged VIN, impression totals defaulting to 0."""
-    joined = engagement.join(totals, "vin", "left")
-    return joined.select(*engagement.columns,
-                         F.coalesce("marketplace_srps", F.lit(0)).cast("bigint").alias("marketplace_srps"),
-                         F.coalesce("marketplace_vdps", F.lit(0)).cast("bigint").alias("marketplace_vdps"))
-
-
 # ---------------------------------------------------------------------------------- listing reports
 
 def listing_fields(listings: DataFrame) -> DataFrame:

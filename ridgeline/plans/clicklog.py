@@ -13,26 +13,29 @@ from ridgeline.sources.sinks import write_key_value_text
 from ridgeline.sources.tables import read_table
 
 
-def load_click_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "click_log", spread)
+def load_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "click_log")
 
 
 def load_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(load_click_log(spark, data_dir, spread=True))
+    return parse_events(load_click_log(spark, data_dir))
 
 
 def load_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_events(load_typed_events(spark, data_dir))
 
 
-def parse_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid click-log rows typed as events, one per valid line (repeats kept)."""
-    return load_typed_events(spark, data_dir)
+def parse_click_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Valid click-log rows typed as events, one per valid line (repeats kept); the others are written aside with
+    the rule they break."""
+    raw = load_click_log(spark, data_dir)
+    quarantine(raw).write.mode("errorifexists").parquet(output_dir or scratch_path(spark, "click_log_rejects"))
+    return parse_events(raw)
 
 
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected click-log rows, unchanged, with the first validation rule each breaks."""
-    return quarantine(load_click_log(spark, data_dir, spread=True))
+    return quarantine(load_click_log(spark, data_dir))
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def _events_and_users(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def hourly_counts(distinct: DataFrame) -> DataFrame:
     """Distinct events and users per clock hour, event type and subtype of distinct typed events."""
-    ev = distinct.withColumn("hour_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
+    ev = distinct.withColumn("hour_start", F.expr(
+        "cast(to_date(event_time) as timestamp_ntz) + make_dt_interval(0, hour(event_time))"))
     return _events_and_users(ev, ["hour_start", "event_type", "event_subtype"])
 
 
@@ -122,10 +126,10 @@ def feature_popularity_by_body_style(spark: SparkSession, data_dir: str) -> Data
     return rows.groupBy("body_style", "feature").agg(F.count(F.lit(1)).cast("bigint").alias("vins"))
 
 
-def approx_users_per_vin(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per VIN: HyperLogLog++ estimate of distinct users (one sketch per VIN, merged map-side)."""
+def approx_users_per_vin(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Per VIN: HyperLogLog estimate of distinct users; a sketch stays small for a VIN with few users."""
     ev = load_typed_events(spark, data_dir).filter(F.col("vin").isNotNull())
-    return ev.groupBy("vin").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+    return ev.groupBy("vin").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets))).cast("bigint").alias("approx_users"))
 
 
 def repricing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +143,7 @@ def repricing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = (load_typed_events(spark, data_dir)
             .filter(F.col("vin").isNotNull() & F.col("price").isNotNull() & (F.col("price") != 0))
             .select("vin", "event_time", "price").distinct())
-    numbered = number_within_groups(seen, ["vin"], ["event_time", "price"], "k", split_col="event_time")
+    numbered = number_within_groups(seen, ["vin"], ["event_time", "price"], "k")
     previous = numbered.select("vin", (F.col("k") + 1).alias("k"), F.col("price").alias("old_price"))
     return (numbered.join(previous, ["vin", "k"]).filter(F.col("price") != F.col("old_price"))
             .select("vin", F.col("event_time").alias("changed_at"), "old_price", F.col("price").alias("new_price")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridgeline.context import scratch_path
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
@@ -33,7 +34,7 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     checkpointed once and both the delivered lines and the returned rows are read from there.
     """
     out = output_dir or scratch_path(spark, "session_build")
-    raw = read_table(spark, data_dir, "click_log", spread=True)
+    raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     rows = session_rows(parse_events(raw)).checkpoint(eager=True)
     write_record_text(session_arrays(rows), "user_id", _session_record(), f"{out}/sessions")
@@ -46,16 +47,16 @@ def session_container_job(spark: SparkSession, data_dir: str, output_dir: str |
     Returns one row per event of each record read back: ``record_key, user_id, seq`` and the event.
     """
     out = output_dir or scratch_path(spark, "session_container")
-    raw = read_table(spark, data_dir, "click_log", spread=True)
+    raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     arrays = session_arrays(session_rows(parse_events(raw)))
-    write_key_value_container(arrays, "user_id", _session_record(), f"{out}/sessions")
-    return read_session_container(spark, f"{out}/sessions")
+    schema = write_key_value_container(arrays, "user_id", _session_record(), f"{out}/sessions")
+    return read_session_container(spark, f"{out}/sessions", schema)
 
 
-def read_session_container(spark: SparkSession, path: str) -> DataFrame:
+def read_session_container(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Rows of a session container: ``record_key, user_id, seq`` and the event fields."""
-    records = read_key_value_container(spark, path)
+    records = read_key_value_container(spark, path, schema)
     exploded = records.select(F.col("key").alias("record_key"), F.col("value.user_id").alias("user_id"),
                               F.posexplode("value.events").alias("seq", "e"))
     return exploded.select("record_key", "user_id", F.col("seq").cast("int"),
@@ -65,7 +66,7 @@ def read_session_container(spark: SparkSession, path: str) -> DataFrame:
 def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of distinct valid events cut wherever more than ``gap_minutes`` pass without an event:
     ``user_id, session_index, start_time, end_time, events``."""
-    raw = read_table(spark, data_dir, "click_log", spread=True)
+    raw = read_table(spark, data_dir, "click_log")
     return gap_sessions(session_rows(parse_events(raw)), gap_minutes)
 
 
@@ -214,11 +215,11 @@ def session_binning_job(spark: SparkSession, data_dir: str, output_dir: str | No
     # type/subtype-only sessions (for the audit counts) are two scans that always agree.
     kept = binning_outcomes(load_sessions(spark, data_dir, None), rates, seed, max_events).filter(
         F.col("outcome") == "written")
-    write_key_value_container(kept, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/sessions",
-                              partition_by="session_type")
+    schema = write_key_value_container(kept, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/sessions",
+                                       partition_by="session_type")
     counts = binning_counts_of(binning_outcomes(load_sessions(spark, data_dir), rates, seed, max_events))
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
-    back = read_key_value_container(spark, f"{out}/sessions")
+    back = read_key_value_container(spark, f"{out}/sessions", schema)
     return back.select("key", "session_type", F.size("value.events").cast("int").alias("event_count"))
 
 
@@ -258,15 +259,15 @@ def subtype_stats_chain_job(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = output_dir or scratch_path(spark, "subtype_stats_chain")
     binned = _classified_without_other(spark, data_dir, fields=None)
-    write_key_value_container(binned, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/binned",
-                              partition_by="session_type")
-    stored = read_key_value_container(spark, f"{out}/binned").select(
+    schema = write_key_value_container(binned, "key", F.struct(F.col("key").alias("user_id"), "events"), f"{out}/binned",
+                                       partition_by="session_type")
+    stored = read_key_value_container(spark, f"{out}/binned", schema).select(
         "session_type", F.col("value.events").alias("events"))
     class_stats = class_subtype_moments(per_subtype_counts(stored, with_any=True))
     key = F.struct("session_type", "event_subtype")
     value = F.struct("session_count", "total_count", "sum_of_squares", "mean", "variance")
-    write_key_value_container(class_stats, key, value, f"{out}/stats", partition_by="session_type")
-    partials = read_key_value_container(spark, f"{out}/stats").select("key.*", "value.*")
+    schema = write_key_value_container(class_stats, key, value, f"{out}/stats", partition_by="session_type")
+    partials = read_key_value_container(spark, f"{out}/stats", schema).select("key.*", "value.*")
     per_class = merge_stats(partials)
     overall = merge_stats(partials.withColumn("session_type", F.lit("any")))
     merged = per_class.unionByName(overall).checkpoint(eager=True)

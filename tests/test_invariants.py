@@ -69,9 +69,9 @@ def test_session_scans_read_only_needed_event_fields(spark, sf):
     assert "ReadSchema: struct<key:string,value:struct<events:array<struct<event_type:string,event_subtype:string>>>>" in plan
 
 
-def test_session_numbering_windows_are_sliced(spark, sf):
+def test_session_numbering_windows_are_dealt_by_partition(spark, sf):
     import re
     from ridgeline.operators.sessions import session_rows
     plan = session_rows(parse_events(read_table(spark, sf, "click_log")))._jdf.queryExecution().executedPlan().toString()
-    specs = re.findall(r"windowspecdefinition\(([^,]+), ([^,]+),", plan)
-    assert specs and all("_slice" in second or "_slice" in first for first, second in specs)
+    numbering = re.findall(r"row_number\(\) windowspecdefinition\(([^,]+), ([^,]+),", plan)
+    assert numbering and all("_part" in second for _, second in numbering)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.sessions import classify_sessions, per_subtype_counts, session_rows
 from ridgeline.operators.clicklog import parse_events
+from ridgeline.operators.positions import number_within_groups
 from ridgeline.plans import sessions
 from ridgeline.plans import sessions_sql as Q
 from ridgeline.sources.tables import read_table
@@ -61,11 +62,24 @@ def test_session_order_breaks_ties_by_type(spark):
         (0, "DISPLAY", 1), (1, "DISPLAY", 2), (2, "VISIT", 2)]
 
 
-@pytest.mark.parametrize("max_group_rows", [50, 1000])
-def test_hot_users_numbered_in_slices_match_sql(spark, sf, max_group_rows):
-    raw = read_table(spark, sf, "click_log")
-    rows = session_rows(parse_events(raw), max_group_rows=max_group_rows)
-    assert_same_rows(rows_of(rows), duck(sf, Q.SESSION_ROWS))
+def test_positions_follow_local_times_in_any_zone(spark):
+    """One user holds most rows, one event is dated 1970, and an hour is missing on 8 March in New York."""
+    times = ["1970-01-01 00:00:00", *(f"2026-03-08 {h:02}:{m:02}:00" for h in range(1, 5) for m in range(60))]
+    rows = [("crawler", t) for t in times] + [(f"u{i}", times[i]) for i in range(1, 30)]
+    df = spark.createDataFrame(rows, "user string, t string").selectExpr("user", "cast(t as timestamp_ntz) t").repartition(5)
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found = {(r["user"], r["s"]): r["n"] for r in number_within_groups(df, ["user"], ["t"], "n").selectExpr("user", "cast(t as string) s", "n").collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert found == {("crawler", t): i for i, t in enumerate(times)} | {(f"u{i}", times[i]): 0 for i in range(1, 30)}
+
+
+def test_jobs_with_no_session_to_keep(spark, sf, scratch):
+    read_table(spark, sf, "session_file").limit(0).write.parquet(f"{scratch}/session_file.parquet")
+    assert sessions.subtype_stats_chain_job(spark, scratch).columns == ["session_type", "event_subtype", "session_count", "total_count", "sum_of_squares", "mean", "variance"]
+    assert sessions.session_binning_job(spark, scratch).count() == 0
 
 
 def test_zero_filled_subtype_counts(spark):
@@ -105,7 +119,7 @@ def test_upsert_merge_is_idempotent(spark, odd, scratch):
 
 def test_gap_split_in_small_slices_matches_sql(spark, sf):
     from ridgeline.operators.sessions import gap_sessions
-    rows = session_rows(parse_events(read_table(spark, sf, "click_log")), max_group_rows=50)
+    rows = session_rows(parse_events(read_table(spark, sf, "click_log")))
     assert_same_rows(rows_of(gap_sessions(rows, 30, slice_rows=7)), duck(sf, Q.SESSION_GAP_SPLIT))
 
 
