@@ -84,7 +84,7 @@ class Tagger:
 
     LABELS = 1 + len(KINDS)
 
-    def __init__(self, hidden: int = 6, seed: int = 0):
+    def __init__(self, hidden: int = 4, seed: int = 0):
         rng, h = np.random.default_rng(seed), hidden
         self.hidden = h
         self.p = {"move": np.zeros((self.LABELS, self.LABELS)), "bias": np.zeros(self.LABELS)}
