@@ -108,7 +108,7 @@ def _merge(words: list[list[int]], width: int, table: MergeTable) -> Iterator[li
 class WordTokens:
     """The token ids and token strings of each part of a text between two spaces, every one with a space before it."""
 
-    def __init__(self, vocabulary: str, limit: int = 700_000):
+    def __init__(self, vocabulary: str, limit: int = 1_500_000):
         read = json.loads(vocabulary)
         self.vocabulary, self.special = read["model"]["vocab"], {t["content"]: t["id"] for t in read["added_tokens"]}
         names = {i: f" {t}" for t, i in [*self.vocabulary.items(), *self.special.items()]}
