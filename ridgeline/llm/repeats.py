@@ -1,10 +1,12 @@
 """Removal of passages that an earlier document has too, by suffix arrays over the places where documents may meet.
 
 Every string of ``least`` bytes is assigned to the anchor in it: the word of ``ANCHOR`` bytes with the smallest
-hash.  Neighbouring strings mostly share their anchor, and the stretch they cover together is sent to the task of that
-anchor.  Equal strings have equal anchors, so they meet there.  That task sorts the suffixes of the stretches, and a
-scan of their common prefixes with a stack walks the tree of intervals whose suffixes begin alike.  An interval whose
-occurrences differ in the byte before them is a maximal repeat; where it occurs in an earlier document, it goes.
+hash.  Neighbouring strings mostly share their anchor and form a stretch.  First only hashes of the stretches meet, by
+anchor: a stretch that an earlier document has too is sure to go, and one whose anchor no other document has is sure
+to stay.  The text of the others is sent on, in blocks of strings, to the task of the bytes that a block's strings
+share.  That task sorts the suffixes of what it gets, and a scan of their common prefixes with a stack walks the tree
+of intervals whose suffixes begin alike.  An interval whose occurrences differ in the byte before them is a maximal
+repeat; where it occurs in an earlier document, it goes.
 """
 
 from __future__ import annotations
@@ -18,12 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.context import shared_root
+from ridgeline.context import scratch_path
 
 ANCHOR = 16
 PLACE = np.uint64((1 << 24) - 1)
 #: Longer texts are looked through in pieces of so many bytes.
 PIECE = 1 << 22
+#: Each partition deals with so many shares of the anchors, one after the other.
+SHARES = 16
+#: Strings of one anchor whose places differ by less than this form a block.  A passage's edge then meets few different
+#: surroundings, in however many documents it stands.
+BLOCK = 7
 
 
 def suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +78,21 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, list[
                 stack.append((now, first))
 
 
-def stretches(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``text, start, end, anchor, content``: the stretches of strings with one anchor, with hashes of both."""
+def _hash_bytes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(start), np.uint64)
+    for i in range(int((stop - start).max()) if len(start) else 0):
+        more = start + i < stop
+        sums[more] = (sums[more] ^ data[start[more] + i]) * np.uint64(0x100000001B3) + np.uint64(i)
+        sums ^= sums >> np.uint64(31)
+    return sums
+
+
+def stretches(texts: list[bytes], least: int, block: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``text, start, end, anchor, content``: the stretches of strings with one anchor, with hashes of both.
+
+    With ``block`` a stretch ends after so many places, counted from the anchor, and in place of the anchor stands the
+    hash of what its strings have in common.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < least:
@@ -92,15 +112,103 @@ def stretches(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, n
         at = (lowest & PLACE).astype(np.int64)
         text = np.searchsorted(ends, np.arange(len(at)), side="right")
         inside = np.arange(len(at)) + least <= ends[text]
-        new = np.flatnonzero(inside & np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
+        group = (at - np.arange(len(at))) // block if block else np.zeros(len(at), np.int64)
+        new = np.flatnonzero(inside & np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | (group[1:] != group[:-1])))
         stop = np.minimum(np.append(new[1:], len(at)) - 1 + least, ends[text[new]])
-        sums = np.zeros(len(new), np.uint64)
-        for i in range(int((stop - new).max()) if len(new) else 0):
-            more = new + i < stop
-            sums[more] = (sums[more] ^ data[new[more] + i]) * np.uint64(0x100000001B3) + np.uint64(i)
-            sums ^= sums >> np.uint64(31)
+        sums = _hash_bytes(data, new, stop)
+        core = at[new] - group[new] * block
+        anchor = _hash_bytes(data, core, core + least - block + 1) if block else words[at[new]]
     start = np.append(0, ends)[text[new]]
-    return text[new], new - start, stop - start, words[at[new]].view(np.int64), sums
+    return text[new], new - start, stop - start, anchor.view(np.int64), sums
+
+
+HASHES = "part int, anchor array<int>, content array<bigint>, doc array<bigint>, tag array<int>, start array<int>, size array<tinyint>"
+
+
+def _lists(columns: list[np.ndarray], types: list[pa.DataType], ends: np.ndarray) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(c.astype(t.to_pandas_dtype()))) for c, t in zip(columns, types)]
+
+
+def _hashes(docs: list[int], tags: list[int], offsets: list[int], texts: list[bytes], least: int, parts: int) -> pa.RecordBatch:
+    """The hashes and places of the stretches of some texts, in one row for each part of the anchors.
+
+    Where one of these texts has a stretch of an earlier one, it is sure to go; such places have part -1 and no hashes.
+    """
+    text, start, end, anchor, content = stretches(texts, least)
+    doc, tag, start, size = np.array(docs, np.int64)[text], np.array(tags, np.int64)[text], start + np.array(offsets, np.int64)[text], end - start
+    part = (anchor.view(np.uint64) >> np.uint64(32)).astype(np.int64) % parts
+    order = np.lexsort((doc, content))
+    first = np.append(True, np.diff(content[order]) != 0)[: len(order)]
+    part[order[doc[order] > doc[order[first]][np.cumsum(first) - 1]]] = -1
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    heads = np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)])
+    columns = [c[order] for c in (anchor & 0x7FFFFFFF, content, doc, tag, start, size)]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8()]
+    return pa.RecordBatch.from_arrays([pa.array(part[heads], pa.int32()), *_lists(columns, types, np.append(heads, len(part)))],
+                                      ["part", "anchor", "content", "doc", "tag", "start", "size"])
+
+
+def _compare(met: pa.Table) -> pa.RecordBatch:
+    """Of the stretches in one part: those that an earlier document has, and those that may share strings with others."""
+    anchor, content, doc, tag, start, size = (met[c].combine_chunks().flatten().to_numpy() for c in met.column_names[1:])
+    if met["part"][0].as_py() < 0:
+        known = asked = np.ones(len(doc), bool)
+    else:
+        order = np.lexsort((doc, content, anchor))
+        anchor, content, doc, tag, start, size = (c[order] for c in (anchor, content, doc, tag, start, size))
+        other = np.append(True, anchor[1:] != anchor[:-1])
+        heads = np.flatnonzero(other | np.append(True, content[1:] != content[:-1]))
+        earliest = np.repeat(doc[heads], np.diff(np.append(heads, len(doc))))
+        group, groups = np.cumsum(other) - 1, np.flatnonzero(other)
+        known = doc > earliest
+        asked = known | (np.minimum.reduceat(earliest, groups) < np.maximum.reduceat(earliest, groups))[group]
+    return pa.RecordBatch.from_arrays([pa.array(c[asked]) for c in (doc, tag, start, size, known)], ["doc", "tag", "start", "size", "known"])
+
+
+def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of sorted batches, so that all rows with one key come in the same table."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
+        keys = table[key].to_numpy()
+        whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if whole:
+            yield table.slice(0, whole)
+        rest = table.slice(whole)
+    if rest:
+        yield rest
+
+
+def shared_stretches(docs: DataFrame, least: int) -> DataFrame:
+    """``row, start, size, known``: stretches that an earlier document has (known) or may have in part."""
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for doc, tag, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+                data = text.as_buffer().to_pybytes()
+                for i in range(0, max(1, len(data) - least + 1), PIECE):
+                    waiting.append((doc, tag, i, data[i : i + PIECE + least - 1]))
+                    size += len(waiting[-1][3])
+                    if size >= PIECE:
+                        yield _hashes(*map(list, zip(*waiting)), least, n * SHARES)
+                        waiting, size = [], 0
+        if waiting:
+            yield _hashes(*map(list, zip(*waiting)), least, n * SHARES)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_key(batches, "part"):
+            part = table["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            yield from (_compare(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]))
+
+    to = F.when(F.col("part") < 0, F.pmod(F.xxhash64(F.col("doc")[0]), F.lit(n))).otherwise(F.col("part") % n).cast("int")
+    return (docs.select("doc", "tag", "text").mapInArrow(send, HASHES).repartitionById(n, to).sortWithinPartitions("part")
+            .mapInArrow(compare, "doc bigint, tag int, start int, size tinyint, known boolean")
+            .select(F.xxhash64("doc", "tag").alias("row"), "start", "size", "known"))
 
 
 STRETCHES = "anchor bigint, doc bigint, row bigint, size int, starts array<int>, content binary"
@@ -111,7 +219,7 @@ def _send(rows: list[int], docs: list[int], offsets: list[int], texts: list[byte
 
     Where a later one of these documents has the same content, it is sure to go, and only its place is sent.
     """
-    text, start, end, anchor, content = stretches(texts, least)
+    text, start, end, anchor, content = stretches(texts, least, BLOCK)
     doc, row = np.array(docs, np.int64)[text], np.array(rows, np.int64)[text]
     order = np.lexsort((start, row, doc, content, anchor))
     text, start, end, anchor, content, doc, row = (c[order] for c in (text, start, end, anchor, content, doc, row))
@@ -147,47 +255,38 @@ def _meet(met: pa.Table, least: int) -> Iterator[tuple[int, int, int]]:
         yield from ((row, s + at, s + at + length) for text, at in found if owners[text][0] > first for row, s in owners[text][1])
 
 
-def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
+def repeated_spans(asked: DataFrame, least: int = 50) -> DataFrame:
     """``row, start, end``: bytes of ``text`` that lie in a string of ``least`` bytes which a smaller ``doc`` has too.
 
-    ``docs`` has ``doc, row, text``, where ``row`` tells rows apart.
+    ``asked`` has ``doc, row, text`` and ``spans``, the stretches of the text to compare, as ``start, size``.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
         for batch in batches:
-            for doc, row, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+            waiting, size = [], 0
+            for doc, row, text, spans in zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"], batch["spans"]):
                 data = text.as_buffer().to_pybytes()
-                for i in range(0, max(1, len(data) - least + 1), PIECE):
-                    waiting.append((row, doc, i, data[i : i + PIECE + least - 1]))
-                    size += len(waiting[-1][3])
+                for start, length in zip(spans.values.field("start").to_pylist(), spans.values.field("size").to_pylist()):
+                    waiting.append((row, doc, start, data[start : start + length]))
+                    size += length
                     if size >= PIECE:
                         yield _send(*map(list, zip(*waiting)), least)
                         waiting, size = [], 0
-        if waiting:
-            yield _send(*map(list, zip(*waiting)), least)
+            if waiting:
+                yield _send(*map(list, zip(*waiting)), least)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*spans) if spans else [[]] * 3)], ["row", "start", "end"])
 
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in _by_key(batches, "anchor"):
             sure = table.filter(pc.is_null(table["content"]))
             if len(sure):
                 yield out([(row, s, s + size) for row, size, starts in zip(*(sure[c].to_pylist() for c in ("row", "size", "starts"))) for s in starts])
-            table = table.filter(pc.is_valid(table["content"]))
-            table = pa.concat_tables([rest, table]) if rest else table
-            anchor = table["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0  # the last anchor may go on in the next batch
-            yield out(list(_meet(_several(table.slice(0, whole)), least)))
-            rest = table.slice(whole)
-        if rest:
-            yield out(list(_meet(_several(rest), least)))
+            yield out(list(_meet(_several(table.filter(pc.is_valid(table["content"]))), least)))
 
     to = F.when(F.col("content").isNull(), F.xxhash64("row")).otherwise(F.col("anchor"))
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.mapInArrow(send, STRETCHES).repartition(n, to).sortWithinPartitions("anchor")
+    n = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (asked.select("doc", "row", "text", "spans").mapInArrow(send, STRETCHES).repartition(n, to).sortWithinPartitions("anchor")
             .mapInArrow(meet, "row bigint, start bigint, end bigint"))
 
 
@@ -204,11 +303,19 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Removed are all bytes in strings of ``least`` bytes that also occur in a text with a smaller id, as the texts are
     given.  Null and short texts lose nothing, nor do rows without an id.  Rows that repeat an id lose nothing to each other.
     """
-    shared_root(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.xxhash64(doc_id, text).alias("row"),
-                       F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
-    found = (repeated_spans(rows.filter(f"doc is not null and octet_length(text) >= {least}"), least)
-             .groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spark, tag = docs.sparkSession, F.hash(text)
+    path = scratch_path(spark, "shared-stretches")
+    data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc"), tag.alias("tag"), data.alias("text"))
+    shared_stretches(texts.filter(f"doc is not null and octet_length(text) >= {least}"), least).write.parquet(path)
+    shared = spark.read.parquet(path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = texts.select("doc", F.xxhash64("doc", "tag").alias("row"), "text").repartition(n, "row")  # both joins use it
+    asked = shared.filter("not known").groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    # rows that repeat another wholly find the same spans
+    spans = (repeated_spans(rows.join(asked, F.col("row") == F.col("_row")), least)
+             .unionByName(shared.filter("known").selectExpr("row", "cast(start as bigint) start", "cast(start + size as bigint) end")))
+    found = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
