@@ -28,6 +28,8 @@ PLACE = np.uint64((1 << 24) - 1)
 PIECE = 1 << 22
 #: Each partition deals with so many shares of the anchors, one after the other.
 SHARES = 16
+#: Bytes of text that are hashed at once.
+CACHED = 1 << 16
 #: Strings of one anchor whose places differ by less than this form a block.  A passage's edge then meets few different
 #: surroundings, in however many documents it stands.
 BLOCK = 7
@@ -78,25 +80,39 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, list[
                 stack.append((now, first))
 
 
-def _hash_bytes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(start), np.uint64)
-    for i in range(int((stop - start).max()) if len(start) else 0):
-        more = start + i < stop
-        sums[more] = (sums[more] ^ data[start[more] + i]) * np.uint64(0x100000001B3) + np.uint64(i)
+def _hash_spans(words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between two places each, from the hashes of the words that cover them."""
+    sums = (stop - start).astype(np.uint64)
+    for i in range(0, int((stop - start).max()) if len(start) else 0, ANCHOR):
+        sums = (sums ^ words[np.minimum(start + i, stop - ANCHOR)]) * np.uint64(0x9E3779B97F4A7C15)
         sums ^= sums >> np.uint64(31)
     return sums
 
 
-def stretches(texts: list[bytes], least: int, block: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``text, start, end, anchor, content``: the stretches of strings with one anchor, with hashes of both.
+def stretches(texts: list[bytes], least: int, block: int = 0) -> list[np.ndarray]:
+    """``text, start, end, anchor, content, sides``: the stretches of strings with one anchor, with hashes of both.
+
+    ``sides`` has 16 bits each for the words before and after the anchor.  A string of three words or more has at least
+    one of the two whole, so stretches that agree in neither have no string in common.  For shorter ones both are 0.
 
     With ``block`` a stretch ends after so many places, counted from the anchor, and in place of the anchor stands the
     hash of what its strings have in common.
     """
+    ends = np.cumsum([len(t) for t in texts])
+    found, first = [[np.zeros(0, np.int64)] * 6], 0
+    while first < len(texts):  # arrays that fit in a processor's cache
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CACHED, side="right")))
+        text, *others = _stretches(texts[first:last], least, block)
+        found.append([text + first, *others])
+        first = last
+    return [np.concatenate(c) for c in zip(*found)]
+
+
+def _stretches(texts: list[bytes], least: int, block: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < least:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     with np.errstate(over="ignore"):
         words, factor, width = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
         while width < ANCHOR:
@@ -115,14 +131,19 @@ def stretches(texts: list[bytes], least: int, block: int = 0) -> tuple[np.ndarra
         group = (at - np.arange(len(at))) // block if block else np.zeros(len(at), np.int64)
         new = np.flatnonzero(inside & np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | (group[1:] != group[:-1])))
         stop = np.minimum(np.append(new[1:], len(at)) - 1 + least, ends[text[new]])
-        sums = _hash_bytes(data, new, stop)
+        sums = _hash_spans(words, new, stop)
         core = at[new] - group[new] * block
-        anchor = _hash_bytes(data, core, core + least - block + 1) if block else words[at[new]]
+        anchor = _hash_spans(words, core, core + least - block + 1) if block else words[at[new]]
+        before, after = at[new] - ANCHOR, at[new] + ANCHOR
+        left = np.where(before >= new, words[np.maximum(before, 0)], sums) >> np.uint64(48)
+        right = np.where(after + ANCHOR <= stop, words[np.minimum(after, len(words) - 1)], ~sums) >> np.uint64(48)
+        if least < 3 * ANCHOR:
+            left, right = np.zeros_like(sums), np.zeros_like(sums)
     start = np.append(0, ends)[text[new]]
-    return text[new], new - start, stop - start, anchor.view(np.int64), sums
+    return text[new], new - start, stop - start, anchor.view(np.int64), sums.view(np.int64), (left << np.uint64(16) | right).astype(np.int64)
 
 
-HASHES = "part int, anchor array<int>, content array<bigint>, doc array<bigint>, tag array<int>, start array<int>, size array<tinyint>"
+HASHES = "part int, anchor array<int>, content array<bigint>, doc array<bigint>, tag array<int>, start array<int>, size array<tinyint>, sides array<int>"
 
 
 def _lists(columns: list[np.ndarray], types: list[pa.DataType], ends: np.ndarray) -> list[pa.Array]:
@@ -134,7 +155,7 @@ def _hashes(docs: list[int], tags: list[int], offsets: list[int], texts: list[by
 
     Where one of these texts has a stretch of an earlier one, it is sure to go; such places have part -1 and no hashes.
     """
-    text, start, end, anchor, content = stretches(texts, least)
+    text, start, end, anchor, content, sides = stretches(texts, least)
     doc, tag, start, size = np.array(docs, np.int64)[text], np.array(tags, np.int64)[text], start + np.array(offsets, np.int64)[text], end - start
     part = (anchor.view(np.uint64) >> np.uint64(32)).astype(np.int64) % parts
     order = np.lexsort((doc, content))
@@ -143,26 +164,32 @@ def _hashes(docs: list[int], tags: list[int], offsets: list[int], texts: list[by
     order = np.argsort(part, kind="stable")
     part = part[order]
     heads = np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)])
-    columns = [c[order] for c in (anchor & 0x7FFFFFFF, content, doc, tag, start, size)]
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8()]
+    columns = [c[order] for c in (anchor & 0x7FFFFFFF, content, doc, tag, start, size, sides)]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8(), pa.int32()]
     return pa.RecordBatch.from_arrays([pa.array(part[heads], pa.int32()), *_lists(columns, types, np.append(heads, len(part)))],
-                                      ["part", "anchor", "content", "doc", "tag", "start", "size"])
+                                      ["part", "anchor", "content", "doc", "tag", "start", "size", "sides"])
 
 
 def _compare(met: pa.Table) -> pa.RecordBatch:
     """Of the stretches in one part: those that an earlier document has, and those that may share strings with others."""
-    anchor, content, doc, tag, start, size = (met[c].combine_chunks().flatten().to_numpy() for c in met.column_names[1:])
+    anchor, content, doc, tag, start, size, sides = (met[c].combine_chunks().flatten().to_numpy() for c in met.column_names[1:])
     if met["part"][0].as_py() < 0:
         known = asked = np.ones(len(doc), bool)
     else:
         order = np.lexsort((doc, content, anchor))
-        anchor, content, doc, tag, start, size = (c[order] for c in (anchor, content, doc, tag, start, size))
-        other = np.append(True, anchor[1:] != anchor[:-1])
-        heads = np.flatnonzero(other | np.append(True, content[1:] != content[:-1]))
-        earliest = np.repeat(doc[heads], np.diff(np.append(heads, len(doc))))
-        group, groups = np.cumsum(other) - 1, np.flatnonzero(other)
-        known = doc > earliest
-        asked = known | (np.minimum.reduceat(earliest, groups) < np.maximum.reduceat(earliest, groups))[group]
+        anchor, content, doc, tag, start, size, sides = (c[order] for c in (anchor, content, doc, tag, start, size, sides))
+        heads = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
+        copies, first = np.diff(np.append(heads, len(doc))), doc[heads]
+        known = doc > np.repeat(first, copies)
+        several = np.zeros(len(heads), bool)
+        for side in (sides >> 16, sides & 0xFFFF):
+            key = anchor[heads].astype(np.int64) << 16 | side[heads] & 0xFFFF
+            order = np.argsort(key, kind="stable")
+            new = np.append(True, np.diff(key[order]) != 0)
+            groups = np.flatnonzero(new)
+            differ = np.minimum.reduceat(first[order], groups) < np.maximum.reduceat(first[order], groups)
+            several[order] |= differ[np.cumsum(new) - 1]
+        asked = known | np.repeat(several, copies)
     return pa.RecordBatch.from_arrays([pa.array(c[asked]) for c in (doc, tag, start, size, known)], ["doc", "tag", "start", "size", "known"])
 
 
@@ -219,7 +246,7 @@ def _send(rows: list[int], docs: list[int], offsets: list[int], texts: list[byte
 
     Where a later one of these documents has the same content, it is sure to go, and only its place is sent.
     """
-    text, start, end, anchor, content = stretches(texts, least, BLOCK)
+    text, start, end, anchor, content, _ = stretches(texts, least, BLOCK)
     doc, row = np.array(docs, np.int64)[text], np.array(rows, np.int64)[text]
     order = np.lexsort((start, row, doc, content, anchor))
     text, start, end, anchor, content, doc, row = (c[order] for c in (text, start, end, anchor, content, doc, row))
