@@ -16,17 +16,18 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.context import shared_root
+from ridgeline.context import scratch_path
 from ridgeline.operators.skew import number_rows
 
 #: The word pattern of byte-level BPE vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 
 
 class Run(NamedTuple):
@@ -126,23 +127,34 @@ class ByteTokens(dict):
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end: int = 2, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each text's token ids and ``end``, cut to at most ``capacity``.
+    """``doc_id, piece, start, length, ids``: each text's token ids and ``end``, cut to at most ``capacity``.
 
     Only longer documents are cut, from the end, so that every piece but the first is full.  A null text is
     an empty one, which leaves the one token ``end``.
     """
+    def table(rows: list[tuple], data: bytearray) -> pa.RecordBatch:
+        docs, pieces, starts, lengths = zip(*rows)
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(data, "<i4")))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids],
+            ["doc_id", "piece", "start", "length", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = ByteTokens(vocabulary)
+        rows, data = [], bytearray()
         for batch in batches:
-            rows = []
             for doc, body in zip(batch[0].to_pylist(), batch[1]):
-                ids = memoryview(tokens.of(body.as_py() or "") + end.to_bytes(4, "little"))
+                ids = tokens.of(body.as_py() or "") + end.to_bytes(4, "little")
                 n = len(ids) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
+                rows += [(doc, i, a, b - a) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                data += ids
+                if len(data) > 1 << 22:
+                    yield table(rows, data)
+                    rows, data = [], bytearray()
+        if rows:
+            yield table(rows, data)
 
-    names, types = ["doc_id", "piece", "start", "length", "ids_crc32"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(cut, PIECES)
 
 
@@ -150,11 +162,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end:
                    text: str = "text") -> DataFrame:
     """The rows of ``token_pieces`` with the ``sequence_id`` and ``offset`` at which each piece lies.
 
-    Every row is packed, whether its id is null, repeated or its own; an empty table gives no rows.
+    The ``ids`` of a sequence's pieces, in the order of their offsets, are its tokens.  Every row is packed, whether its id is null, repeated or its own; an empty table gives no rows.
     ``vocabulary`` is the JSON text of a byte-level BPE tokenizer.
     """
-    shared_root(docs.sparkSession)
-    pieces = token_pieces(docs, vocabulary, capacity, end, doc_id, text).checkpoint()
+    path = scratch_path(docs.sparkSession, "token-pieces")  # as Parquet, ids take half the room and counting skips them
+    token_pieces(docs, vocabulary, capacity, end, doc_id, text).write.parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     runs = docs.sparkSession.createDataFrame(
         plan_sequences(counts, capacity), "of bigint, first bigint, last bigint, each bigint, sequence bigint, at bigint")
@@ -165,8 +178,21 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end:
                     (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset")))
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with the CRC-32 of each piece's ids, as little-endian 32-bit numbers, in place of the ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            data, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([sums if c == "ids" else batch[c] for c in batch.schema.names],
+                                             ["ids_crc32" if c == "ids" else c for c in batch.schema.names])
+
+    return packed.mapInArrow(run, ", ".join("ids_crc32 bigint" if c == "ids" else f"{c} {kind}" for c, kind in packed.dtypes))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents in sequences of 1,024 tokens; ``tokenizers`` is the folder of the vocabulary files."""
+    """Checksums and places of all documents in sequences of 1,024 tokens; ``tokenizers`` is the folder of the vocabulary files."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
+    return with_checksums(pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary))

@@ -84,3 +84,18 @@ def test_no_rows_and_repeated_rows(spark):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
     rows = packing.pack_documents(docs, vocabulary).collect()
     assert sorted((r["length"], r["offset"]) for r in rows) == [(1, 4), (2, 0), (2, 2)]
+
+
+def test_sequences_hold_the_tokens_of_every_text(tokenizer, spark):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        vocabulary = f.read()
+    texts = {1: "some words to pack", 2: "a longer text that is cut into pieces " * 3, 3: "", 4: None}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    sequences, found = defaultdict(list), defaultdict(list)
+    for r in packing.pack_documents(docs, vocabulary, capacity=10).orderBy("sequence_id", "offset").collect():
+        assert r["offset"] == len(sequences[r["sequence_id"]])
+        sequences[r["sequence_id"]] += r["ids"]
+        found[r["doc_id"]].append((r["piece"], r["ids"]))
+    assert max(map(len, sequences.values())) == 10
+    for doc, text in texts.items():
+        assert [i for _, ids in sorted(found[doc]) for i in ids] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
