@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ from ridgeline.operators.skew import number_rows
 
 #: The word pattern of byte-level BPE vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space from so many characters on is taken out of texts first: the word pattern runs out of stack on a million.
+LONG = 100_000
+LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG},}}")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 
 
@@ -104,10 +108,23 @@ class ByteTokens(dict):
         special = {t["content"]: t["id"] for t in read["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in read["model"]["vocab"].items() if token not in special}
         self.coder = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-        self.limit = limit
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.special, self.limit = tuple(special), limit
 
     def encode(self, text: str) -> bytes:
-        ids = self.coder.encode(text, allowed_special="all") if "<|" in text else self.coder.encode_ordinary(text)
+        done, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+            # the last space belongs to the word that follows, if one does
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            done += [self.encode_words(text[at : run.start()]), self.packed(self.spaces.encode_ordinary(text[run.start() : end]))]
+            at = end
+        return b"".join([*done, self.encode_words(text[at:])])
+
+    def encode_words(self, text: str) -> bytes:
+        return self.packed(self.coder.encode(text, allowed_special="all") if "<|" in text else self.coder.encode_ordinary(text))
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, part: str) -> bytes:

@@ -99,3 +99,13 @@ def test_sequences_hold_the_tokens_of_every_text(tokenizer, spark):
     assert max(map(len, sequences.values())) == 10
     for doc, text in texts.items():
         assert [i for _, ids in sorted(found[doc]) for i in ids] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000", " \n\t"])
+def test_very_long_white_space(tokenizer, space):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        tokens = packing.ByteTokens(f.read())
+    run = space * (1_200_000 // len(space))
+    for text in (f"some{run}words", f"{run}!", f"a b{run}", f"a{run}<|endoftext|>{run}b", f"a{run}\x1c"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.of(text) == struct.pack(f"<{len(ids)}I", *ids), text[:9]
