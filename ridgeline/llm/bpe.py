@@ -8,16 +8,17 @@ Words repeat, so each task remembers the tokens of what it has seen between two
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"\t\n\x0b\x0c\r\x20\x85\p{Z}"
@@ -105,14 +106,18 @@ def _merge(words: list[list[int]], width: int, table: MergeTable) -> Iterator[li
     return (row[row >= 0].tolist() for row in tokens)
 
 
+def token_names(read: dict) -> dict[int, str]:
+    """The string of each token id of a vocabulary file."""
+    return {i: t for t, i in [*read["model"]["vocab"].items(), *((t["content"], t["id"]) for t in read["added_tokens"])]}
+
+
 class WordTokens:
-    """The token ids and token strings of each part of a text between two spaces, every one with a space before it."""
+    """The token ids, as 32-bit numbers, and token strings of each part of a text between two spaces, every one with a space before it."""
 
     def __init__(self, vocabulary: str, limit: int = 1_500_000):
         read = json.loads(vocabulary)
         self.vocabulary, self.special = read["model"]["vocab"], {t["content"]: t["id"] for t in read["added_tokens"]}
-        names = {i: f" {t}" for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self.names, self.numbers = names.__getitem__, [f" {i}" for i in range(max(names) + 1)].__getitem__
+        self.names = {i: f" {t}" for i, t in token_names(read).items()}.__getitem__
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.end, self.letters = read["model"]["end_of_word_suffix"] or "", byte_letters()
         self.table = MergeTable(self.vocabulary, (m if isinstance(m, list) else m.split(" ") for m in read["model"]["merges"]))
@@ -141,37 +146,52 @@ class WordTokens:
         of = {x: [i] for x, i in self.special.items()} | dict(zip(words, merge_words([self.start(w) for w in words], self.table)))
         for part, pieces in found.items():
             ids = of[pieces[0]] if len(pieces) == 1 else [i for x in pieces for i in of[x]]
-            self.ids[part] = "".join(map(self.numbers, ids))
+            self.ids[part] = array("i", ids).tobytes()
             self.strings[part] = "".join(map(self.names, ids))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row: digests of its token ids and of the decoded text.
+    """``doc_id, ids, decoded`` of every row: the token ids of its text, and the text that they decode to.
 
     ``vocabulary`` is the JSON text of a lower-casing tokenizer with word ends, whose decoder joins tokens with
     spaces.  Null texts count as empty and have no tokens; repeated rows give repeated results.
     """
-    def digest(joined: str) -> str:
-        return hashlib.sha256(joined[1:].encode()).hexdigest()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(vocabulary)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 texts = [(t or "").split(" ") for t in batch[1][i : i + 1000].to_pylist()]
                 tokens.learn(set().union(*texts))
-                ids = ["".join(map(tokens.ids.__getitem__, parts)) for parts in texts]
-                strings = ["".join(map(tokens.strings.__getitem__, parts)) for parts in texts]
+                ids = [b"".join(map(tokens.ids.__getitem__, parts)) for parts in texts]
+                strings = ["".join(map(tokens.strings.__getitem__, parts))[1:] for parts in texts]
+                bounds = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch[0][i : i + 1000], pa.array([x.count(" ") for x in ids], pa.int64()), pa.array(map(digest, ids)), pa.array(map(digest, strings))],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                    [batch[0][i : i + 1000], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))),
+                     pa.array(strings, pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        run, "doc_id bigint, ids array<int>, decoded string")
+
+
+def decode_ids(ids: Column, vocabulary: str) -> Column:
+    """The text of a list of token ids, with a space between tokens; ids that the vocabulary lacks are left out, null stays null."""
+    names = token_names(json.loads(vocabulary))
+
+    @F.pandas_udf("string")
+    def decode(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda x: None if x is None else " ".join([names[i] for i in x if i in names]))
+
+    return decode(ids)
+
+
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of the ids, written with spaces between them, and of the decoded text."""
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of all documents; ``tokenizers`` is the folder of the vocabulary files."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    return encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
+    return with_digests(encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary))

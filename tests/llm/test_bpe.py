@@ -3,6 +3,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridgeline.llm import bpe
@@ -47,7 +48,7 @@ def test_merges_equal_a_plain_search_for_the_lowest_rank():
 def test_equals_the_tokenizers_library(tokenizer, spark, data_root, folder):
     docs = (spark.read.parquet(f"{data_root}/{folder}/documents.parquet") if folder
             else spark.createDataFrame([*enumerate(ODD), (None, None), (0, "")], "doc_id bigint, text string"))
-    rows = bpe.document_tokens(spark, f"{data_root}/{folder}").collect() if folder else bpe.encode_texts(docs, open(VOCABULARY, encoding="utf-8").read()).collect()
+    rows = bpe.document_tokens(spark, f"{data_root}/{folder}").collect() if folder else bpe.with_digests(bpe.encode_texts(docs, open(VOCABULARY, encoding="utf-8").read())).collect()
     expected = []
     for r in docs.collect():
         ids = tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
@@ -55,3 +56,16 @@ def test_equals_the_tokenizers_library(tokenizer, spark, data_root, folder):
         expected.append((r["doc_id"], len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
     wrong = [(a, b) for a, b in zip(sorted(map(tuple, rows), key=str), sorted(expected, key=str)) if a != b]
     assert len(rows) == len(expected) and not wrong, wrong[:3]
+
+
+def test_ids_and_decoded_texts_are_returned(tokenizer, spark):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        vocabulary = f.read()
+    docs = spark.createDataFrame([*enumerate(ODD), (-1, None)], "doc_id bigint, text string")
+    rows = bpe.encode_texts(docs, vocabulary).withColumn("again", bpe.decode_ids(F.col("ids"), vocabulary)).collect()
+    assert len(rows) == len(ODD) + 1
+    for r in rows:
+        ids = tokenizer.encode(ODD[r["doc_id"]] if r["doc_id"] >= 0 else "", add_special_tokens=False).ids
+        assert r["ids"] == ids and r["decoded"] == r["again"] == tokenizer.decode(ids, skip_special_tokens=False)
+    given = spark.createDataFrame([([320, 10**6],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in given.select(bpe.decode_ids(F.col("ids"), vocabulary)).collect()] == [tokenizer.decode([320, 10**6]), "", None]
