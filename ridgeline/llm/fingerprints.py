@@ -55,8 +55,8 @@ def likeness(a: Column, b: Column) -> Column:
     def squares(x: Column, y: Column) -> Column:
         total = F.lit(0.0)
         for i in range(PLACES):
-            apart = F.pmod(_masked(F.shiftright(x, STEP * i), MODULUS - 1) - _masked(F.shiftright(y, STEP * i), MODULUS - 1) + MODULUS // 2, F.lit(MODULUS))
-            total = total + F.pow(apart - MODULUS // 2 - ENTRY_MEAN * more, F.lit(2.0))
+            apart = _masked(F.shiftright(x, STEP * i), MODULUS - 1) - _masked(F.shiftright(y, STEP * i), MODULUS - 1) - ENTRY_MEAN * more
+            total = total + F.pow(F.pmod(apart + MODULUS // 2, F.lit(float(MODULUS))) - MODULUS // 2, F.lit(2.0))
         return total
 
     spread = F.aggregate(F.zip_with(F.slice(a, 2, WORDS), F.slice(b, 2, WORDS), squares), F.lit(0.0), lambda s, x: s + x)

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,17 @@ def test_one_no_and_odd_rows(spark):
     assert fp.edit_report(docs.limit(0)).count() == 0
     odd = spark.createDataFrame([(None, "a"), (1, None), (1, None), (2, "b" * 100_000)], "doc_id bigint, text string")
     assert fp.edit_report(odd).count() == 4
+
+
+def test_likeness_of_texts_that_differ_by_very_many_paragraphs(spark):
+    rng, n = random.Random(1), 80_000
+
+    def vector(sums, count):
+        places = [s % fp.MODULUS for s in sums]
+        return [count, *(sum(p << fp.STEP * i for i, p in enumerate(places[w::fp.WORDS])) for w in range(fp.WORDS))]
+
+    # made-up sums of n random entries, as n paragraphs would give them
+    half, other = ([round(rng.gauss(fp.ENTRY_MEAN * n, (fp.ENTRY_VARIANCE * n) ** 0.5)) for _ in range(fp.WORDS * fp.PLACES)] for _ in range(2))
+    rows = spark.createDataFrame([(vector([a + b for a, b in zip(half, other)], 2 * n), vector(half, n))], "a array<bigint>, b array<bigint>")
+    there, back = rows.select(fp.likeness(F.col("a"), F.col("b")), fp.likeness(F.col("b"), F.col("a"))).first()
+    assert abs(there - 2 / 3) < 0.15 and abs(back - 2 / 3) < 0.15
