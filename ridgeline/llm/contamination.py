@@ -24,7 +24,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def words(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters, A-Z lower-cased; null has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def let(value: Column, body) -> Column:
@@ -71,7 +71,9 @@ def kept_runs(w: Column, gram: int, lengths: list[int]) -> Column:
     def places(g: Column) -> Column:
         def of(length: int) -> Column:
             count = length - gram + 1
-            return F.transform(upto(F.size(g) - count + 1), lambda start: start + F.pmod(F.array_min(F.slice(g, start + 1, count)) - start, F.lit(16)).cast("int"))
+            own = [F.lit(i) for i in range(count)]
+            return F.transform(upto(F.size(g) - count + 1), lambda start: start + F.pmod(
+                (F.least(*[F.get(g, start + i) for i in own]) if count > 1 else F.get(g, start)) - start, F.lit(16)).cast("int"))
 
         return F.array_distinct(F.concat(*[of(n) for n in lengths]))
 
