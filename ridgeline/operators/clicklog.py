@@ -8,6 +8,8 @@ shuffle, and Catalyst prunes the columns a later step does not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def _split_event_type(raw: Column) -> tuple[Column, Column]:
     return action, rest
 
 
-def _typed_columns(raw: DataFrame) -> DataFrame:
-    """Attach typed candidates and the name of the first broken rule (``_reason``) to raw rows."""
+def _typed_columns(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Attach typed candidates and the name of the first broken rule (``_reason``) to raw rows; columns ``also`` stay."""
     m = {f: missing_to_null(F.col(f)) for f in CLICK_LOG_FIELDS}
     df = raw.withColumn("raw_event_type", m["event_type"])
     action, rest = _split_event_type(F.col("raw_event_type"))
@@ -79,7 +81,7 @@ def _typed_columns(raw: DataFrame) -> DataFrame:
               .when(malformed(m["price"], price), F.lit("price"))
               .when(malformed(m["mileage"], mileage), F.lit("mileage")))
     return df.select(
-        *[F.col(f) for f in CLICK_LOG_FIELDS],
+        *[F.col(f) for f in (*also, *CLICK_LOG_FIELDS)],
         reason.alias("_reason"),
         F.col("user_id").alias("_user_id"),
         event_type.alias("_event_type"),
@@ -114,6 +116,12 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return typed.select(*[F.col("_" + c).alias(c) for c in EVENT_COLUMNS])
 
 
+def classify_events(raw: DataFrame, also: Sequence[str]) -> DataFrame:
+    """Every raw row typed as by ``parse_events``, with its columns ``also`` and ``reason``: the first rule it breaks, or null."""
+    typed = _typed_columns(raw, also)
+    return typed.select(*also, F.col("_reason").alias("reason"), *[F.col("_" + c).alias(c) for c in EVENT_COLUMNS])
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rejected raw rows, all sixteen fields unchanged, with ``reason`` = the first broken rule."""
     typed = _typed_columns(raw).filter(F.col("_reason").isNotNull())

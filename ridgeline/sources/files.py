@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Field order of the headerless, tab-separated click log.
@@ -66,6 +67,31 @@ def read_impressions(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return _read_delimited(spark, paths, IMPRESSION_FIELDS, ",")
 
 
+# One comma-separated field with the comma before it.  Repetitions are possessive, so that long lines need no deep recursion.
+_FIELD = r',("(?:[^"]|"")*+"|[^,"][^,]*+|)'
+
+
+def well_quoted(line: Column) -> Column:
+    """Whether every field that starts with a double quote ends with one, followed by a comma or the line's end."""
+    return F.concat(F.lit(","), line).rlike(rf"\A(?:{_FIELD})*+\z")
+
+
+def comma_fields(line: Column, count: int) -> Column:
+    """The fields of a comma-separated line, or null if it is not well quoted or has not exactly ``count`` fields.
+
+    A field in double quotes may hold commas, and a doubled quote in it is one quote.  Elsewhere quotes are text.
+    """
+    led = F.concat(F.lit(","), line)
+    fields = F.transform(F.regexp_extract_all(led, F.lit(_FIELD), F.lit(1)), lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(led.rlike(rf"\A(?:{_FIELD}){{{count}}}\z"), fields)
+
+
 def read_listing_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Listing-event CSV read by position; its header line arrives as a row and is dropped by typing."""
-    return _read_delimited(spark, paths, LISTING_EVENT_FIELDS, ",")
+    """The well-formed lines of listing-event CSV files by position, every field as text, quotes resolved.
+
+    Header lines arrive as rows and are dropped by typing; empty lines and lines with other than ten fields are left
+    out.  ``ridgeline.plans.files`` sets those aside and numbers the lines.
+    """
+    fields = read_lines(spark, paths).select(comma_fields(F.col("value"), len(LISTING_EVENT_FIELDS)).alias("fields"))
+    return fields.filter("fields is not null").select(*[F.col("fields")[i].alias(f) for i, f in enumerate(LISTING_EVENT_FIELDS)])
