@@ -33,8 +33,3 @@ def long_text(c: Column) -> Column:
 def decimal_text(c: Column) -> Column:
     """Whole-field decimal number (optional sign and fraction) as a double, else null."""
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-
-
-def malformed(raw: Column, typed: Column) -> Column:
-    """True when a present value failed to type; a missing value is never malformed."""
-    return raw.isNotNull() & typed.isNull()

@@ -9,11 +9,12 @@ shuffle, and Catalyst prunes the columns a later step does not use.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.text import decimal_text, int_text, malformed, missing_to_null
+from ridgeline.functions.text import decimal_text, int_text, missing_to_null
 from ridgeline.sources.files import CLICK_LOG_FIELDS
 
 # Event actions (first word of the raw event type), upper-cased.
@@ -44,63 +45,71 @@ EVENT_TIEBREAK = tuple(f for f in EVENT_FIELDS if f not in ("event_time", "event
 SESSION_ORDER = ("event_time", "event_type", "event_subtype") + EVENT_TIEBREAK
 
 
-def _split_event_type(raw: Column) -> tuple[Column, Column]:
-    """(action, rest) of a raw event type split at its first space; rest is null without a space."""
-    pos = F.instr(raw, " ")
-    action = F.when(pos > 0, F.substring_index(raw, " ", 1)).otherwise(raw)
-    rest = F.when(pos > 0, F.expr("substring(raw_event_type, instr(raw_event_type, ' ') + 1)"))
-    return action, rest
+def _one_of(c: Column, words: Sequence[str], rest: str = "") -> Column:
+    """Whether the upper-cased text is missing or one of ``words``, up to a match of ``rest``."""
+    return c.isNull() | (c == "null") | F.upper(c).rlike(rf"\A((?:{'|'.join(words)}){rest}|)\z")
 
 
-def _typed_columns(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Attach typed candidates and the name of the first broken rule (``_reason``) to raw rows; columns ``also`` stay."""
+def _present_or(c: Column, typed: Column) -> Column:
+    """Whether the text is missing or could be typed."""
+    return c.isNull() | c.isin("", "null") | typed.isNotNull()
+
+
+def _rules() -> dict[str, Column]:
+    """What a valid row fulfils, by the name of the raw field, in the order in which broken rules are reported.
+
+    The conditions are kept small on purpose: together with the typing they must fit in one generated method of the
+    size that the JVM still compiles, or every row is interpreted and parsing takes three times as long.
+    """
+    raw = {f: F.col(f) for f in CLICK_LOG_FIELDS}
+    subtypes = "|".join(s.replace("_", "[ _]") for s in SUBTYPES)
+    return {
+        "event_type": F.upper("event_type").rlike(rf"\A(?:{'|'.join(ACTIONS)}) (?:{subtypes})\z"),
+        "event_timestamp": _event_time().isNotNull(),
+        "vehicle_condition": _one_of(raw["vehicle_condition"], CONDITIONS),
+        "year": _present_or(raw["year"], int_text(raw["year"])),
+        "body_style": _one_of(raw["body_style"], BODY_STYLES),
+        "cab_style": _one_of(raw["cab_style"], CAB_STYLES, r"(?: [\s\S]*)?"),
+        "price": _present_or(raw["price"], decimal_text(raw["price"])),
+        "mileage": _present_or(raw["mileage"], int_text(raw["mileage"])),
+    }
+
+
+def _event_time() -> Column:
+    raw = F.col("event_timestamp")
+    return F.when(raw.rlike(EVENT_TIME_PATTERN), raw.try_cast("timestamp_ntz"))
+
+
+def _reason() -> Column:
+    """The first rule that a raw row breaks, or null."""
+    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in _rules().items()])
+
+
+def _typed() -> dict[str, Column]:
+    """The typed columns of a valid raw row."""
     m = {f: missing_to_null(F.col(f)) for f in CLICK_LOG_FIELDS}
-    df = raw.withColumn("raw_event_type", m["event_type"])
-    action, rest = _split_event_type(F.col("raw_event_type"))
-    event_type = F.upper(action)
-    event_subtype = F.replace(F.upper(rest), F.lit(" "), F.lit("_"))
-    event_time = F.when(m["event_timestamp"].rlike(EVENT_TIME_PATTERN),
-                        m["event_timestamp"].try_cast("timestamp_ntz"))
-    condition = F.upper(m["vehicle_condition"])
-    year = int_text(m["year"])
-    body_style = F.upper(m["body_style"])
-    cab_style = F.upper(F.substring_index(m["cab_style"], " ", 1))
-    price = decimal_text(m["price"])
-    mileage = int_text(m["mileage"])
+    action = F.substring_index("event_type", " ", 1)
     features = F.when(m["features"].isNull(), F.array().cast("array<string>")).otherwise(
         F.sort_array(F.array_remove(F.split(m["features"], ":"), "")))
-
-    type_ok = (F.col("raw_event_type").isNotNull() & rest.isNotNull() & event_type.isin(*ACTIONS)
-               & event_subtype.isin(*SUBTYPES))
-    reason = (F.when(~F.coalesce(type_ok, F.lit(False)), F.lit("event_type"))
-              .when(event_time.isNull(), F.lit("event_timestamp"))
-              .when(condition.isNotNull() & ~condition.isin(*CONDITIONS), F.lit("vehicle_condition"))
-              .when(malformed(m["year"], year), F.lit("year"))
-              .when(body_style.isNotNull() & ~body_style.isin(*BODY_STYLES), F.lit("body_style"))
-              .when(cab_style.isNotNull() & ~cab_style.isin(*CAB_STYLES), F.lit("cab_style"))
-              .when(malformed(m["price"], price), F.lit("price"))
-              .when(malformed(m["mileage"], mileage), F.lit("mileage")))
-    return df.select(
-        *[F.col(f) for f in (*also, *CLICK_LOG_FIELDS)],
-        reason.alias("_reason"),
-        F.col("user_id").alias("_user_id"),
-        event_type.alias("_event_type"),
-        event_subtype.alias("_event_subtype"),
-        event_time.alias("_event_time"),
-        m["city"].alias("_city"),
-        m["vin"].alias("_vin"),
-        condition.alias("_condition"),
-        year.alias("_year"),
-        m["make"].alias("_make"),
-        m["model"].alias("_model"),
-        m["trim"].alias("_trim"),
-        body_style.alias("_body_style"),
-        cab_style.alias("_cab_style"),
-        price.alias("_price"),
-        mileage.alias("_mileage"),
-        F.coalesce(m["free_carfax_report"] == "t", F.lit(False)).alias("_free_carfax_report"),
-        features.alias("_features"),
-    )
+    return {
+        "user_id": F.col("user_id"),
+        "event_type": F.upper(action),
+        "event_subtype": F.replace(F.upper(F.substr("event_type", F.length(action) + 2)), F.lit(" "), F.lit("_")),
+        "event_time": _event_time(),
+        "city": m["city"],
+        "vin": m["vin"],
+        "condition": F.upper(m["vehicle_condition"]),
+        "year": int_text(F.col("year")),
+        "make": m["make"],
+        "model": m["model"],
+        "trim": m["trim"],
+        "body_style": F.upper(m["body_style"]),
+        "cab_style": F.upper(F.substring_index(m["cab_style"], " ", 1)),
+        "price": decimal_text(F.col("price")),
+        "mileage": int_text(F.col("mileage")),
+        "free_carfax_report": F.coalesce(F.col("free_carfax_report") == "t", F.lit(False)),
+        "features": features,
+    }
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
@@ -112,20 +121,18 @@ def parse_events(raw: DataFrame) -> DataFrame:
     must be known when present; year and mileage must be whole integers and price a decimal number
     when present.  Features are split on colons, empty pieces dropped, sorted, repeats kept.
     """
-    typed = _typed_columns(raw).filter(F.col("_reason").isNull())
-    return typed.select(*[F.col("_" + c).alias(c) for c in EVENT_COLUMNS])
+    valid = reduce(Column.__and__, _rules().values())
+    return raw.filter(valid).select(*[c.alias(name) for name, c in _typed().items()])
 
 
 def classify_events(raw: DataFrame, also: Sequence[str]) -> DataFrame:
     """Every raw row typed as by ``parse_events``, with its columns ``also`` and ``reason``: the first rule it breaks, or null."""
-    typed = _typed_columns(raw, also)
-    return typed.select(*also, F.col("_reason").alias("reason"), *[F.col("_" + c).alias(c) for c in EVENT_COLUMNS])
+    return raw.select(*also, _reason().alias("reason"), *[c.alias(name) for name, c in _typed().items()])
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rejected raw rows, all sixteen fields unchanged, with ``reason`` = the first broken rule."""
-    typed = _typed_columns(raw).filter(F.col("_reason").isNotNull())
-    return typed.select(*CLICK_LOG_FIELDS, F.col("_reason").alias("reason"))
+    return raw.select(*CLICK_LOG_FIELDS, _reason().alias("reason")).filter("reason is not null")
 
 
 def dedup_events(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
