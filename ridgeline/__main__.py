@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridgeline.plans import city, clicklog, files, indexes, models, sessions, text, vehicles
+from ridgeline.plans import catalog, city, clicklog, files, indexes, journeys, models, sessions, text, vehicles
 from ridgeline.streaming import jobs as streams
 
-MODULES = (files, clicklog, sessions, city, vehicles, text, indexes, models, streams)
+MODULES = (files, catalog, journeys, clicklog, sessions, city, vehicles, text, indexes, models, streams)
 
 
 def available_jobs() -> dict:

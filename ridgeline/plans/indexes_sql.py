@@ -68,3 +68,17 @@ SELECT s.address AS sender, r.address AS recipient, count(DISTINCT s.message_id)
 FROM e s JOIN e r ON s.line_id = r.line_id AND s.role = 'From' AND r.role <> 'From'
 GROUP BY ALL
 """
+
+CHAPTER_KEYWORDS = f"""
+WITH w AS (
+  SELECT book, chapter, unnest(regexp_extract_all(lower(text), '[^ .!?()'',_:;"]+')) AS word FROM ({PARSE_VERSE_LINES})
+), c AS (SELECT book, chapter, word, count(*) AS occurrences FROM w GROUP BY ALL),
+n AS (SELECT word, count(*) AS holding FROM c GROUP BY word),
+s AS (
+  SELECT book, chapter, word, occurrences,
+    round(occurrences * ln((SELECT count(DISTINCT (book, chapter)) FROM c) / holding), 6) AS score
+  FROM c JOIN n USING (word)
+)
+SELECT book, chapter, row_number() OVER (PARTITION BY book, chapter ORDER BY score DESC, word) AS rank, word, occurrences, score
+FROM s QUALIFY rank <= 10
+"""

@@ -15,7 +15,7 @@ from ridgeline.operators.sessions import (
     class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats,
     per_subtype_counts, sample_by_class, session_arrays, session_rows, with_event_count)
 from ridgeline.sources.containers import read_key_value_container, write_key_value_container
-from ridgeline.sources.sinks import write_record_text
+from ridgeline.sources.sinks import write_grouped_record_text, write_record_text
 from ridgeline.sources.tables import read_table
 from ridgeline.streaming.tables import overwrite_partitions, read_if_exists
 
@@ -30,14 +30,15 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """Sessions of distinct valid events per user, one row per event with its position ``seq``.
 
     Writes the rejected rows with their reason (``quarantine/``) and one line per session,
-    ``user_id<TAB>{session JSON}`` with nulls shown (``sessions/``).  The numbered rows are
-    checkpointed once and both the delivered lines and the returned rows are read from there.
+    ``user_id<TAB>{session JSON}`` with nulls shown (``sessions/``), from sorted rows, so that no session has to fit
+    in memory.  The numbered rows are checkpointed once and both the delivered lines and the returned rows are read
+    from there.
     """
     out = output_dir or scratch_path(spark, "session_build")
     raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     rows = session_rows(parse_events(raw)).checkpoint(eager=True)
-    write_record_text(session_arrays(rows), "user_id", _session_record(), f"{out}/sessions")
+    write_grouped_record_text(rows, "user_id", "seq", EVENT_FIELDS, f"{out}/sessions")
     return rows
 
 

@@ -10,6 +10,7 @@ CASES = [
     ("parse_verse_lines", indexes.parse_verse_lines, Q.PARSE_VERSE_LINES),
     ("verse_index_job", indexes.verse_index_job, Q.VERSE_INDEX),
     ("verse_index_by_frequency_job", indexes.verse_index_by_frequency_job, Q.VERSE_INDEX_BY_FREQUENCY),
+    ("chapter_keywords_job", indexes.chapter_keywords_job, Q.CHAPTER_KEYWORDS),
     ("mail_reference_edges", indexes.mail_reference_edges, Q.MAIL_REFERENCE_EDGES),
     ("mail_index_job", indexes.mail_index_job, Q.MAIL_INDEX),
     ("mail_contact_pairs", indexes.mail_contact_pairs, Q.MAIL_CONTACT_PAIRS),

@@ -94,3 +94,16 @@ def test_session_lines_render_times_and_nulls(spark, odd, scratch):
     first = doc["events"][0]
     assert len(first["event_time"]) == 26 and first["event_time"][10] == " "
     assert set(first) >= {"trim", "cab_style", "features"}
+
+
+def test_long_record_lines_equal_those_of_arrays(spark, scratch):
+    # made-up rows whose texts hold braces, quotes and line breaks
+    rows = [(f"u{k}", i, f'"}}]\n{i}' if i % 3 else None, float(i)) for k in range(40) for i in range(k % 7 + 1)]
+    table = spark.createDataFrame(rows, "user string, seq int, text string, n double").repartition(5)
+    sinks.write_grouped_record_text(table, "user", "seq", ["text", "n"], f"{scratch}/pieces")
+    events = F.transform(F.array_sort(F.collect_list(F.struct("seq", F.struct("text", "n").alias("e")))), lambda x: x["e"])
+    sinks.write_record_text(table.groupBy("user").agg(events.alias("events")), "user", F.struct("user", "events"), f"{scratch}/arrays")
+    pieces, arrays = (sorted(r["value"] for r in spark.read.text(f"{scratch}/{p}").collect()) for p in ("pieces", "arrays"))
+    assert pieces == arrays and len(pieces) == 40
+    sinks.write_grouped_record_text(table.limit(0), "user", "seq", ["text"], f"{scratch}/none")
+    assert spark.read.text(f"{scratch}/none").count() == 0
