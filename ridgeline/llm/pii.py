@@ -1,8 +1,9 @@
 """Personal data in texts: rules for what has a fixed form, and a character model that learns from what they find.
 
-The model is a bidirectional LSTM over kinds of characters with a CRF on top, trained in numpy on the rules' spans in
-a bounded sample.  It reads every text in overlapping windows.  Each window is decoded by itself; then each
-character takes its label from the window in which it lies farthest from an edge, and runs of a label are spans.
+The model is a bidirectional LSTM over kinds of characters with a CRF on top, trained in numpy on a bounded sample: on
+the rules' spans and on the same numbers written in ways that the rules don't know.  It reads texts in overlapping
+windows.  Each character takes its scores from the window in which it lies farthest from an edge; then the best
+labels are found for the text as a whole, and runs of a label are spans.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.samples import take_sample
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, end, place in KINDS
 
@@ -41,7 +44,7 @@ def valid(found: str, kind: int, check_digit: bool = True) -> bool:
         return found[:1] in LOCAL and DOMAIN.search(found) is not None
     if KINDS[kind] == "ip":
         parts = [p.lstrip("0") for p in found.split(".")]
-        return len(parts) == 4 and all(re.fullmatch("[0-9]{0,3}", p) and int(p or 0) < 256 for p in parts)
+        return len(parts) == 4 and bool(digits) and all(re.fullmatch("[0-9]{0,3}", p) and int(p or 0) < 256 for p in parts)
     return 12 <= len(digits) <= 19 and (not check_digit or luhn(digits)) if KINDS[kind] == "card" else 9 <= len(digits) <= 15
 
 
@@ -79,12 +82,16 @@ def classes(text: str) -> np.ndarray:
     return CLASS_TABLE[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), len(CLASS_TABLE) - 1)]
 
 
+#: Texts that are labelled together.
+TEXTS_AT_ONCE = 2000
+
+
 class Tagger:
     """Labels characters: 0 for none, then one for each of KINDS."""
 
     LABELS = 1 + len(KINDS)
 
-    def __init__(self, hidden: int = 4, seed: int = 0):
+    def __init__(self, hidden: int = 6, seed: int = 0):
         rng, h = np.random.default_rng(seed), hidden
         self.hidden = h
         self.p = {"move": np.zeros((self.LABELS, self.LABELS)), "bias": np.zeros(self.LABELS)}
@@ -128,28 +135,37 @@ class Tagger:
                 out[t] += weights @ state
         return out
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The best labels of each window.
+    def open_places(self, scores: np.ndarray) -> np.ndarray:
+        """Where ``scores`` (places, labels) leave it open whether the best path has label 0.
 
-        Where every other label lies below 0 by more than the transitions into and out of it can bring, the best
-        path is 0 throughout; only the other windows need the search.
+        Elsewhere 0 beats each other label by more than the transitions into and out of it can bring.
         """
-        scores, move = self.scores(x), self.p["move"]
-        labels = np.zeros(x.shape, np.uint8)
-        gain = 2 * max(0.0, float(move.max() - move[0, 0]))
-        some = np.flatnonzero((scores[:, 1:].max(axis=1) > scores[:, 0] - gain).any(axis=0))
-        if not len(some):
-            return labels
-        scores = scores[:, :, some].transpose(0, 2, 1)
-        best, came = scores[0], np.zeros((len(x), len(some), self.LABELS), np.uint8)
-        for t in range(1, len(x)):
-            paths = best[:, :, None] + move
-            came[t] = paths.argmax(axis=1)
-            best = paths.max(axis=1) + scores[t]
-        at = best.argmax(axis=1)
-        for t in reversed(range(len(x))):
-            labels[t, some] = at
-            at = came[t, np.arange(len(some)), at]
+        move = self.p["move"]
+        gain = (move - move[:, :1]).max(axis=0)[1:] + (move - move[:1]).max(axis=1)[1:]
+        return (scores[:, 1:] + gain >= scores[:, :1]).any(axis=1)
+
+    def best_paths(self, runs: list[np.ndarray], cells: int = 1 << 20) -> list[np.ndarray]:
+        """The best labels for each run of scores (places, labels) that has label 0 before and after it."""
+        move, labels = self.p["move"], [np.zeros(0, np.uint8)] * len(runs)
+        order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
+        while order:
+            places = len(runs[order[0]])
+            some, order = order[: max(1, cells // places)], order[max(1, cells // places) :]
+            scores = np.full((places, len(some), self.LABELS), -1e9, np.float32)
+            scores[:, :, 0] = 0
+            for k, i in enumerate(some):
+                scores[: len(runs[i]), k] = runs[i]
+            best, came = move[0] + scores[0], np.zeros(scores.shape, np.uint8)
+            for t in range(1, places):
+                paths = best[:, :, None] + move
+                came[t] = paths.argmax(axis=1)
+                best = paths.max(axis=1) + scores[t]
+            at, path = (best + move[:, 0]).argmax(axis=1), np.zeros((places, len(some)), np.uint8)
+            for t in reversed(range(places)):
+                path[t] = at
+                at = came[t, np.arange(len(some)), at]
+            for k, i in enumerate(some):
+                labels[i] = path[: len(runs[i]), k]
         return labels
 
     def gradient(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -212,15 +228,34 @@ class Tagger:
         return self
 
 
+def rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
+    """The text with phone numbers without their plus sign and card numbers with other separators, and where the spans are then."""
+    parts, moved, end, size = [], [], 0, 0
+    for start, stop, kind in spans:
+        if start >= end:
+            found = text[start:stop]
+            if KINDS[kind] == "phone":
+                found = found.removeprefix("+")
+            if KINDS[kind] in ("phone", "card"):
+                found = re.sub("[ -]", str(rng.choice([" ", "-", "."])), found)
+            parts += [text[end:start], found]
+            size += start - end
+            moved.append((size, size + len(found), kind))
+            size, end = size + len(found), stop
+    return "".join([*parts, text[end:]]), moved
+
+
 def examples(texts: list[str], size: int = 96, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of character classes and the rules' labels: some around each span or number, and one anywhere in each text.
+    """Windows of character classes and labels: some around each span or number, and one anywhere in each text.
 
-    Card numbers count here whatever their check digit, which classes don't show; it is checked on what the model finds.
+    Texts with spans come twice, the second time rewritten.  Card numbers count here whatever their check digit, which
+    classes don't show; it is checked on what the model finds.
     """
     rng, x, y = np.random.default_rng(seed), [], []
-    for text in texts:
+    known = [(t, rule_spans(t, check_digit=False)) for t in texts]
+    for text, spans in known + [rewritten(t, spans, rng) for t, spans in known if spans]:
         found, labels = classes(text), np.zeros(len(text), np.uint8)
-        for start, end, kind in rule_spans(text, check_digit=False):
+        for start, end, kind in spans:
             labels[start:end] = kind + 1
         spots = [m.start() for m in re.finditer(r"[0-9@][^\n]{0,40}", text)][:8]
         for at in [*spots, int(rng.integers(0, len(text) + 1))]:
@@ -231,19 +266,37 @@ def examples(texts: list[str], size: int = 96, seed: int = 0) -> tuple[np.ndarra
 
 
 def label_texts(tagger: Tagger, texts: list[str], size: int = 1024, overlap: int = 64, at_once: int = 1024) -> list[np.ndarray]:
-    """The label of every character, from windows of ``size`` characters that overlap by ``overlap``."""
+    """The best labels of every text as a whole, from scores of windows of ``size`` characters that overlap by ``overlap``.
+
+    Only places whose label is open keep their scores; between places that surely have label 0, runs of open ones
+    don't depend on each other, so the result is that of one search through the whole text.
+    """
     found, step = [classes(t) for t in texts], size - overlap
-    labels = [np.zeros(len(c), np.uint8) for c in found]
-    windows = sorted(((min(size, len(c) - start), i, start) for i, c in enumerate(found) for start in range(0, max(1, len(c) - overlap), step)), reverse=True)
+    windows = sorted(((min(size, len(c) - start), i, start) for i, c in enumerate(found) for start in range(0, max(1, len(c) - overlap), step) if len(c)), reverse=True)
+    places, scores = [[] for _ in texts], [[] for _ in texts]
     for k in range(0, len(windows), at_once):
         some = windows[k : k + at_once]
         x = np.zeros((len(some), some[0][0]), np.uint8)
         for row, (n, i, start) in zip(x, some):
             row[:n] = found[i][start : start + n]
-        for row, (n, i, start) in zip(tagger.decode(np.ascontiguousarray(x.T)).T if x.size else x, some):
+        every = tagger.scores(np.ascontiguousarray(x.T))
+        for column, (n, i, start) in enumerate(some):
             first = overlap // 2 if start else 0
-            last = n - overlap // 2 if start + n < len(found[i]) else n
-            labels[i][start + first : start + last] = row[first:last]
+            own = every[first : n - overlap // 2 if start + n < len(found[i]) else n, :, column]
+            at = np.flatnonzero(tagger.open_places(own))
+            places[i].append(at + start + first)
+            scores[i].append(own[at])
+    runs, where, labels = [], [], [np.zeros(len(c), np.uint8) for c in found]
+    for i, parts in enumerate(places):
+        if sum(map(len, parts)):
+            at = np.concatenate(parts)
+            order = at.argsort()
+            at, own = at[order], np.concatenate(scores[i])[order]
+            cuts = np.flatnonzero(np.diff(at) > 1) + 1
+            runs += np.split(own, cuts)
+            where += [(i, places) for places in np.split(at, cuts)]
+    for (i, at), path in zip(where, tagger.best_paths(runs)):
+        labels[i][at] = path
     return labels
 
 
@@ -263,20 +316,28 @@ def learned_spans(text: str, labels: np.ndarray, known: list[Span]) -> list[Span
 def train_tagger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", most_texts: int = 1000, most_characters: int = 20_000) -> Tagger:
     """A tagger trained on the rules' spans in at most ``most_texts`` texts with a digit or an @ sign and as many others,
     picked by a hash of their ids, and at most so many characters of each.  Without the former it finds nothing."""
-    picked = docs.select(F.left(text, F.lit(most_characters)).alias("text"), F.xxhash64(doc_id).alias("_by"), F.col(text).rlike("[0-9@]").alias("_some"))
-    some, others = ([r["text"] for r in picked.filter(f).orderBy("_by", "text").limit(most_texts).collect()] for f in ("_some", "not _some"))
+    some = F.coalesce(F.col(text).rlike("[0-9@]"), F.lit(False))
+    with_some, all_texts = docs.agg(F.count_if(some), F.count(text)).first()
+    picked = docs.filter(F.col(text).isNotNull())
+    texts = [take_sample(rows.select(F.left(text, F.lit(most_characters)).alias("text"), doc_id), size, most_texts, doc_id, "text")
+             for rows, size in ((picked.filter(some), with_some), (picked.filter(~some), all_texts - with_some))]
     tagger = Tagger()
-    if not some:
+    if not texts[0]:
         tagger.p["bias"][0] = 1e6
         return tagger
-    return tagger.fit(*examples(some + others))
+    return tagger.fit(*examples(sorted(r["text"] for rows in texts for r in rows)))
 
 
 def all_spans(tagger: Tagger, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
-    """Of each text the rules' spans, and those with the learned ones in order."""
-    for text, labels in zip(texts, label_texts(tagger, texts)):
-        known = rule_spans(text)
-        yield known, sorted(known + learned_spans(text, labels, known), key=lambda s: (s[0], s[2]))
+    """Of each text the rules' spans, and those with the learned ones in order.
+
+    Every kind of datum has a digit or an @ sign, so nothing can be found in texts without either, and they aren't read.
+    """
+    some = [i for i, t in enumerate(texts) if re.search("[0-9@]", t)]
+    labels = dict(zip(some, label_texts(tagger, [texts[i] for i in some])))
+    for i, text in enumerate(texts):
+        known = rule_spans(text) if i in labels else []
+        yield known, sorted(known + learned_spans(text, labels[i], known), key=lambda s: (s[0], s[2])) if i in labels else known
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -290,10 +351,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                found = list(all_spans(tagger, [t or "" for t in batch[1][i : i + 1000].to_pylist()]))
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                found = list(all_spans(tagger, [t or "" for t in batch[1][i : i + TEXTS_AT_ONCE].to_pylist()]))
                 columns = [pa.array([[{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in spans] for spans in column], span) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays([batch[0][i : i + 1000], *columns], ["doc_id", "base", "spans"])
+                yield pa.RecordBatch.from_arrays([batch[0][i : i + TEXTS_AT_ONCE], *columns], ["doc_id", "base", "spans"])
 
     spans = "array<struct<start:bigint,end:bigint,kind:string>>"
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text).mapInArrow(run, f"doc_id bigint, base {spans}, spans {spans}")
@@ -314,8 +375,8 @@ def mask(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
                 texts = part[at].to_pylist()
                 new = [masked(t, spans) for t, (_, spans) in zip(texts, all_spans(tagger, [t or "" for t in texts]))]
                 yield part.set_column(at, part.schema.field(at), pa.array(new, part.schema.field(at).type))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.context import shared_root
 from ridgeline.operators.graph import connected_components
+from ridgeline.operators.rows import without_rows
 from ridgeline.operators.skew import join_groups
 
 BITS = 64
@@ -45,13 +46,13 @@ def fingerprint(text: str | None, shingle: int = 3, block: int = 1 << 16) -> int
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of every text as a signed 64-bit number."""
+    """``doc_id, bits, of``: the fingerprint of every text as a signed 64-bit number, and its XXH64."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = pa.array([fingerprint(t.as_py(), shingle) for t in batch[1]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch[0], bits], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch[0], bits, batch[2]], ["doc_id", "bits", "of"])
 
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text).mapInArrow(run, "doc_id bigint, bits bigint")
+    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text, F.xxhash64(text)).mapInArrow(run, "doc_id bigint, bits bigint, of bigint")
 
 
 def signed(bits: int) -> int:
@@ -97,7 +98,7 @@ def near_links(bits: DataFrame, radius: int = 2, compared: int = 64) -> DataFram
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, bits, component_id``: every row's fingerprint and the smallest id it is linked with.
+    """``doc_id, bits, component_id, of``: every row's fingerprint, the smallest id it is linked with, and its text's XXH64.
 
     Rows whose fingerprints differ in at most ``radius`` bits are linked, also by way of others.  Null texts
     count as empty; repeated ids are rows of their own; a group without ids has a null ``component_id``.
@@ -112,13 +113,13 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
                 .select("bits", "first", "size", F.coalesce("component", "bits").alias("component")))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members"))
     found = (join_groups(labelled, smallest, "component", "bits", "members").select("bits", "size", "component_id"))
-    return join_groups(rows, found, "bits", "doc_id").select("doc_id", "bits", "component_id")
+    return join_groups(rows, found, "bits", "doc_id").select("doc_id", "bits", "component_id", "of")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group."""
+    """The rows of ``docs`` with the smallest id of their near-duplicate group; rows that share an id are judged each by its text."""
     dropped = near_copies(docs, doc_id, text, shingle, radius).filter("doc_id <> component_id or doc_id is null and component_id is not null")
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col(doc_id).eqNullSafe(F.col("_dropped")), "left_anti")
+    return without_rows(docs, dropped.select("doc_id", "of"), doc_id, text)
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

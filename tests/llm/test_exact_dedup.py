@@ -35,3 +35,11 @@ def test_report_on_files(spark, data_root, folder):
     assert len(rows) == len(docs)
     assert all(r["text_sha256"] == hashlib.sha256(docs[r["doc_id"]].encode()).hexdigest() for r in rows)
     assert sum(r["kept"] for r in rows) == len(set(docs.values()))
+
+
+def test_unique_texts_stay_whatever_their_ids(spark):
+    # made-up rows with missing and repeated ids, and with columns named like helper columns
+    for rows, kept in (([(None, "a"), (3, "a"), (None, "b unique")], [("3", "a"), ("None", "b unique")]), ([(1, "a"), (2, "a"), (2, "only here")], [("1", "a"), ("2", "only here")])):
+        docs = spark.createDataFrame([(*r, 1, 2, "x") for r in rows], "doc_id bigint, text string, _dropped int, dropped_id_0 int, of string")
+        found = exact_dedup.drop_exact_duplicates(docs)
+        assert found.columns == docs.columns and sorted((str(r["doc_id"]), r["text"]) for r in found.collect()) == kept

@@ -6,7 +6,10 @@ import re
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from ridgeline.llm import pii
+from ridgeline.operators import samples
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -46,13 +49,30 @@ def test_gradient_equals_differences():
         assert abs((found[0] - found[1]) / 2e-4 - slope[at]) < 1e-5
 
 
-def test_windows_decode_like_one_long_window():
-    tagger = pii.Tagger(4, seed=3)
-    texts = ["a1@." * 40, "", "x", "+1 (5) " * 100]
-    whole = [tagger.decode(pii.classes(t)[:, None])[:, 0] if t else np.zeros(0) for t in texts]
-    parts = pii.label_texts(tagger, texts, size=64, overlap=48, at_once=3)
-    assert [len(p) for p in parts] == [len(t) for t in texts]
-    assert np.mean(np.concatenate(whole) == np.concatenate(parts)) > 0.97
+def plain_labels(tagger, text):
+    """The best labels of a whole text by a search through all its places, with label 0 before and after it."""
+    move, best, came = tagger.p["move"], None, []
+    for scores in tagger.scores(pii.classes(text)[:, None])[:, :, 0] if text else []:
+        paths = np.array([np.full(5, -1e9)] * 5) if best is None else best[:, None] + move
+        paths[0] = move[0] if best is None else paths[0]
+        came.append(paths.argmax(axis=0))
+        best = paths.max(axis=0) + scores
+    labels = [] if best is None else [int((best + move[:, 0]).argmax())]
+    for back in came[:0:-1]:
+        labels.append(int(back[labels[-1]]))
+    return labels[::-1]
+
+
+def test_whole_texts_are_decoded_from_windows():
+    texts = ["a1@." * 40, "", "x", "+1 (5) " * 100, "plain words and 12 " * 9]
+    for seed in range(4):
+        tagger = pii.Tagger(4, seed=seed)
+        tagger.p["move"] = np.random.default_rng(seed).normal(0, 0.1, (5, 5)).astype(np.float32)
+        tagger.p["bias"][0] = seed
+        for text in texts:  # alone, as windows of one batch are padded to the same length
+            assert pii.label_texts(tagger, [text], size=1000)[0].tolist() == plain_labels(tagger, text)
+        parts = pii.label_texts(tagger, texts, size=64, overlap=48, at_once=3)
+        assert np.mean(np.concatenate(parts) == np.concatenate([plain_labels(tagger, t) for t in texts])) > 0.9
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -78,11 +98,20 @@ def test_report_and_mask_on_files(spark, data_root, folder):
         assert not plain_spans(r["text"] or "")
 
 
-def test_learned_labels_find_what_the_rules_find(spark, data_root):
-    texts = [r["text"] or "" for r in spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").limit(4000).collect()]
-    tagger = pii.train_tagger(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+def test_numbers_of_texts_not_trained_on(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").filter("text is not null")
+    tagger = pii.train_tagger(docs.filter("doc_id % 4 > 0"))
+    texts = [r["text"] for r in docs.filter("doc_id % 4 = 0 and text rlike '[0-9@]'").collect()]
     hits = [(labels[a:b] == k + 1).mean() > 0.8 for t, labels in zip(texts, pii.label_texts(tagger, texts)) for a, b, k in pii.rule_spans(t)]
-    assert len(hits) > 100 and np.mean(hits) > 0.9
+    assert len(hits) > 50 and np.mean(hits) > 0.9
+    # the same numbers written in ways that the rules don't know
+    rng = np.random.default_rng(1)
+    other = [pii.rewritten(t, pii.rule_spans(t), rng) for t in texts]
+    found = [any(a <= start and end <= b for a, b, _ in spans) for (_, own), (_, spans) in zip(other, pii.all_spans(tagger, [t for t, _ in other])) for start, end, _ in own]
+    assert np.mean(found) > 0.9
+    # made-up sentences with numbers that are no personal data
+    clean = ["on 2026-03-01 at 10:15:30 we sold 1,250 units for $12,500.99", "see section 4.2.1, pages 120-135 (2019)", "version 10.4 of 3 May 2021, order 48213"]
+    assert all(spans == [] for _, spans in pii.all_spans(tagger, clean))
 
 
 def test_no_rows_and_no_numbers(spark):
@@ -90,3 +119,10 @@ def test_no_rows_and_no_numbers(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
     assert [r["spans"] for r in pii.find_personal_data(docs).collect()] == [[], []]
     assert pii.mask(docs).collect() == docs.collect()
+
+
+def test_samples_are_bounded_for_any_number_of_tasks(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id")).repartition(60)
+    assert 60 < len(samples.take_sample(rows, 40_000, 100, "doc_id")) <= 100
+    assert len(samples.take_sample(rows.filter("doc_id < 50"), 50, 100, "doc_id")) == 50
+    assert len(samples.take_sample(spark.range(5_000).select(F.lit(1).alias("doc_id")), 5_000, 100, "doc_id")) <= 100

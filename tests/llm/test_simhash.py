@@ -83,3 +83,8 @@ def test_missing_ids_clashing_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", "1"), (4, "a b c", "1"), (2, "A b c", "2"), (9, None, None), (9, None, None)], "doc_id bigint, text string, bits string")
     assert sorted(r["doc_id"] for r in simhash.drop_near_copies(docs).collect()) == [2, 9, 9]
     assert simhash.near_copies(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c", 0), (2, "a b c", 0), (2, "only here d e f", 0), (None, "a b c", 0), (None, "g h i j", 0)], "doc_id bigint, text string, _dropped int")
+    assert sorted((str(r["doc_id"]), r["text"]) for r in simhash.drop_near_copies(docs).collect()) == [("1", "a b c"), ("2", "only here d e f"), ("None", "g h i j")]
