@@ -1,11 +1,9 @@
 """Model fits over sessions and paragraphs, trained with Spark MLlib's distributed estimators.
 
-* ``submit_propensity`` -- logistic regression of "the session sent a contact form" on the session's
-  other events, trained on the earlier sessions (by first event time) and applied to all sessions.
-  The events that define the label (CHANGE, EDIT or SUBMIT of CONTACT_FORM) are excluded from the
-  features, so the model learns from what precedes a submission.
+* ``submit_propensity`` -- logistic regression of "the session sends a contact form" on the events before
+  the first form, trained on the earlier sessions (by first event time) and applied to all sessions.
 * ``topic_clusters`` -- k-means over L2-normalised TF-IDF vectors of the prose tokens of each
-  paragraph, with the highest-weighted words of each cluster centre as its label.
+  paragraph, with the most telling words of each cluster as its label.
 
 Features per session are array expressions evaluated inside each session row (no shuffle); the
 estimators aggregate gradients and centres across partitions, and only model parameters (a few
@@ -17,9 +15,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.tokens import tokens
@@ -73,21 +71,31 @@ def submit_propensity(sessions: DataFrame, train_fraction: float = 0.8, reg: flo
                          vector_to_array("probability")[1].alias("score"))
 
 
-def topic_clusters(paragraphs: DataFrame, k: int = 8, vocab_size: int = 1 << 16, min_df: int = 2,
-                   seed: int = 42, top_terms: int = 5) -> DataFrame:
-    """``para_id, source, topic, topic_terms`` for every paragraph (empty ones included)."""
+def topic_clusters(paragraphs: DataFrame, k: int = 8, seed: int = 42, top_terms: int = 5, buckets: int = 1 << 18) -> DataFrame:
+    """``para_id, source, topic, topic_terms`` for every paragraph (empty ones included).
+
+    Every word counts, however rare: words are hashed to ``buckets`` features, so no vocabulary is collected.  A topic's
+    terms are the words with most occurrences in it times the log of how few paragraphs have them.
+    """
     words = paragraphs.select("para_id", "source", tokens("value", "prose").alias("words"))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=buckets),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
     ])
-    model = pipeline.fit(words)
-    vocab = model.stages[0].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    labels = {i: [vocab[j] for j in c.argsort()[::-1][:top_terms] if c[j] > 0] for i, c in enumerate(centers)}
-    names = F.create_map(*[x for i, terms in labels.items() for x in (F.lit(i), F.lit(terms))])
-    out = model.transform(words)
-    return out.select("para_id", "source", F.col("topic").cast("int").alias("topic"),
-                      names[F.col("topic")].alias("topic_terms"))
+    found = pipeline.fit(words).transform(words).select("para_id", "source", F.col("topic").cast("int").alias("topic"), "words")
+    return found.drop("words").join(F.broadcast(topic_terms(found, top_terms)), "topic", "left").select(
+        "para_id", "source", "topic", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))
+
+
+def topic_terms(found: DataFrame, most: int) -> DataFrame:
+    """``topic, topic_terms`` from rows with ``topic`` and ``words``: the ``most`` telling words of each topic, best first."""
+    counts = found.select("topic", "para_id", F.explode("words").alias("word")).groupBy("topic", "para_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    by_topic = counts.groupBy("topic", "word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("paragraphs"))
+    holding = by_topic.groupBy("word").agg(F.sum("paragraphs").alias("holding"))
+    total = found.agg(F.count(F.lit(1)).alias("total"))
+    score = F.col("n") * F.log((F.col("total") + 1) / (F.col("holding") + 1))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("score"), "word"))
+    best = by_topic.join(holding, "word").join(F.broadcast(total)).withColumn("score", score).filter("score > 0").withColumn("rank", rank).filter(F.col("rank") <= most)
+    return best.groupBy("topic").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"]).alias("topic_terms"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ridgeline.operators.models import topic_clusters
 from ridgeline.plans import models
 
 
@@ -30,3 +31,11 @@ def test_topic_clusters_cover_every_paragraph_once(spark, sf):
     assert topics <= set(range(6)) and len(topics) > 1
     again = models.paragraph_topic_clusters(spark, sf, k=6)
     assert out.join(again.withColumnRenamed("topic", "t2"), ["para_id"]).filter(F.col("topic") != F.col("t2")).count() == 0
+
+
+def test_words_of_a_single_paragraph_count(spark):
+    # made-up paragraphs: two topics whose words each occur in one paragraph only, besides a word that all share
+    rows = [(i, "a", "and " + " ".join(f"rare{i}" for _ in range(9))) for i in range(2)]
+    found = {r["para_id"]: r for r in topic_clusters(spark.createDataFrame(rows, "para_id bigint, source string, value string"), k=2).collect()}
+    assert found[0]["topic"] != found[1]["topic"]
+    assert [found[i]["topic_terms"] for i in range(2)] == [["rare0"], ["rare1"]]
