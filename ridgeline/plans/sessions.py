@@ -97,7 +97,7 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     if stored is None:
         merged = session_rows(new).withColumn("bucket", _bucket("user_id", buckets))
         overwrite_partitions(merged, path, "bucket")
-        return spark.read.parquet(path)
+        return spark.read.schema(merged.schema).parquet(path)
     new = new.withColumn("bucket", _bucket("user_id", buckets))
     affected = new.select("user_id").distinct()
     touched = new.select("bucket").distinct()
@@ -107,7 +107,7 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
               .unionByName(new.drop("bucket")))
     merged = session_rows(events).withColumn("bucket", _bucket("user_id", buckets))
     overwrite_partitions(unchanged.select(*merged.columns).unionByName(merged), path, "bucket")
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def split_by_file_order(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -131,3 +131,10 @@ def test_split_by_file_order_halves_the_rows(spark, odd, scratch):
     n = raw.count()
     assert earlier.count() == n // 2 and later.count() == n - n // 2
     assert_same_rows(rows_of(earlier.unionByName(later)), rows_of(raw))
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_upsert_of_tiny_logs_equals_the_whole_job(spark, odd, scratch, rows):
+    spark.read.parquet(f"{odd}/click_log.parquet").limit(rows).coalesce(1).write.parquet(f"{scratch}/click_log.parquet")
+    merged = sessions.session_upsert_merge(spark, scratch)
+    assert rows_of(merged) == rows_of(sessions.session_build_job(spark, scratch).select(*merged.columns))
