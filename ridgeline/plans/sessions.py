@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ridgeline.context import scratch_path
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
@@ -17,7 +17,7 @@ from ridgeline.operators.sessions import (
 from ridgeline.sources.containers import read_key_value_container, write_key_value_container
 from ridgeline.sources.sinks import write_grouped_record_text, write_record_text
 from ridgeline.sources.tables import read_table
-from ridgeline.streaming.tables import overwrite_partitions, read_if_exists
+from ridgeline.streaming.tables import current_rows, key_bucket, replace_partitions
 
 
 # -------------------------------------------------------------------------- sessions from the click log
@@ -73,41 +73,30 @@ def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
 
 # --------------------------------------------------------------------------------------- upsert merge
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def write_sessions_table(rows: DataFrame, path: str, buckets: int) -> None:
-    """Store session rows partitioned by a hash bucket of the user, so a merge rewrites only the
-    buckets its users fall in."""
-    (rows.withColumn("bucket", _bucket("user_id", buckets))
-     .repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path))
-
-
 def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, buckets: int) -> DataFrame:
     """Merge typed events into the sessions table at ``path`` (created if absent) and return the table.
 
     Affected users' sessions become the distinct union of stored and new events, renumbered; other
-    users' rows are copied unchanged.  Only the buckets holding affected users are rewritten (dynamic
-    partition overwrite), from content checkpointed first so the job never reads files it replaces.
+    users' rows are copied unchanged.  Only the buckets holding affected users are written anew.
     Merging the same events again leaves the table unchanged.
     """
     new = new_events.select("user_id", *EVENT_FIELDS)
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        merged = session_rows(new).withColumn("bucket", _bucket("user_id", buckets))
-        overwrite_partitions(merged, path, "bucket")
-        return spark.read.schema(merged.schema).parquet(path)
-    new = new.withColumn("bucket", _bucket("user_id", buckets))
+    schema = session_table_schema(new.schema)
+    stored = current_rows(spark, path, "bucket", schema)
     affected = new.select("user_id").distinct()
-    touched = new.select("bucket").distinct()
+    touched = affected.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
     in_touched = stored.join(touched, "bucket", "left_semi")
     unchanged = in_touched.join(affected, "user_id", "left_anti")
-    events = (in_touched.join(affected, "user_id", "left_semi").select("user_id", *EVENT_FIELDS)
-              .unionByName(new.drop("bucket")))
-    merged = session_rows(events).withColumn("bucket", _bucket("user_id", buckets))
-    overwrite_partitions(unchanged.select(*merged.columns).unionByName(merged), path, "bucket")
-    return spark.read.schema(merged.schema).parquet(path)
+    events = in_touched.join(affected, "user_id", "left_semi").select("user_id", *EVENT_FIELDS).unionByName(new)
+    merged = session_rows(events).withColumn("bucket", key_bucket(["user_id"], buckets))
+    replace_partitions(unchanged.select(*schema.names).unionByName(merged), path, "bucket")
+    return current_rows(spark, path, "bucket", schema)
+
+
+def session_table_schema(events: StructType) -> StructType:
+    """Columns of a stored sessions table for typed events of the schema ``events``."""
+    fields = [events[f] for f in EVENT_FIELDS]
+    return StructType([events["user_id"], StructField("seq", IntegerType()), *fields, StructField("bucket", IntegerType())])
 
 
 def split_by_file_order(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,7 +126,7 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store sessions of the earlier half of the log (by file order), then upsert the rest into them."""
     out = output_dir or scratch_path(spark, "session_upsert")
     earlier, batch = split_by_file_order(read_table(spark, data_dir, "click_log"))
-    write_sessions_table(session_rows(parse_events(earlier)), f"{out}/sessions", buckets)
+    upsert_sessions(spark, f"{out}/sessions", parse_events(earlier), buckets)
     table = upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
     return table.select("user_id", "seq", *EVENT_FIELDS)
 

@@ -2,7 +2,7 @@
 
 Each job reads its table folder as a file stream, keeps its progress (offsets and any aggregation
 state) in a checkpoint folder, and writes each micro-batch into result tables with ``foreachBatch``.
-Every batch write replaces whole hash-bucket (or day) partitions computed from the stored data plus
-the batch, so a batch replayed after a failure rewrites the same partitions with the same content:
-a restart neither loses nor double-counts input.
+Every batch replaces whole hash-bucket (or day) partitions, computed from the stored data plus the
+batch, and readers see the new ones only once all of them are written.  A batch replayed after a failure
+gives the same content again: a restart neither loses nor double-counts input.
 """

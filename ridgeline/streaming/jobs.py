@@ -19,13 +19,31 @@ from ridgeline.operators.indexes import mail_references
 from ridgeline.operators.profiles import field_values
 from ridgeline.operators.vehicles import vin_engagement_with_clicks
 from ridgeline.plans.clicklog import hourly_counts
-from ridgeline.plans.sessions import upsert_sessions
+from ridgeline.plans.sessions import session_table_schema, upsert_sessions
 from ridgeline.sources.files import CLICK_LOG_FIELDS, text_schema
 from ridgeline.sources.tables import stream_table
-from ridgeline.streaming.tables import key_bucket, merge_distinct, overwrite_partitions, replace_keys
+from ridgeline.streaming.tables import current_rows, key_bucket, merge_distinct, replace_keys, replace_partitions
 
 DEFAULT_BUCKETS = 16
 
+# Result tables: the column they are partitioned by, and their columns.
+RESULTS = {
+    "profile": ("bucket", "field string, value string, count bigint, bucket int"),
+    "hourly": ("day", "hour_start timestamp_ntz, event_type string, event_subtype string, events bigint, users bigint, day date"),
+    "engagement": ("bucket", "vin string, unique_users bigint, clicks map<string,bigint>, edit_contact_form bigint, bucket int"),
+    "index": ("bucket", "role string, address string, message_ids array<string>, bucket int"),
+    "counts": ("bucket", "word string, count bigint, bucket int"),
+}
+
+
+def read_result(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The table ``name`` that a job keeps below ``out``: ``sessions`` or one of ``RESULTS``; empty before the first rows."""
+    if name == "sessions":
+        part, schema = "bucket", session_table_schema(parse_events(spark.createDataFrame([], text_schema(CLICK_LOG_FIELDS))).schema)
+    else:
+        part, schema = RESULTS[name]
+    return current_rows(spark, f"{out}/{name}", part, schema).drop(part)
+
 
 def _start(df: DataFrame, out: str, name: str, handler, output_mode: str = "append",
            trigger: dict | None = None) -> StreamingQuery:
@@ -61,7 +79,7 @@ def run_click_stream_sessions(spark: SparkSession, data_dir: str, out: str, buck
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        quarantine(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        replace_partitions(quarantine(batch).withColumn("batch", F.lit(batch_id)), f"{out}/quarantine", "batch")
         upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
         batch.unpersist()
 
@@ -73,7 +91,7 @@ def click_stream_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     """Sessions maintained from the click log read as a stream: one row per event with ``seq``."""
     out = output_dir or scratch_path(spark, "click_stream_sessions")
     _drain(run_click_stream_sessions(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/sessions").select("user_id", "seq", *EVENT_FIELDS)
+    return read_result(spark, out, "sessions").select("user_id", "seq", *EVENT_FIELDS)
 
 
 # ------------------------------------------------------------------------------------- field profile
@@ -95,7 +113,7 @@ def click_stream_field_profile(spark: SparkSession, data_dir: str, output_dir: s
     """Field-value profile of the click log kept current from the stream."""
     out = output_dir or scratch_path(spark, "click_stream_field_profile")
     _drain(run_click_stream_field_profile(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/profile").select("field", "value", "count")
+    return read_result(spark, out, "profile").select("field", "value", "count")
 
 
 # ------------------------------------------------------------------------------------- hourly counts
@@ -109,7 +127,7 @@ def run_click_stream_hourly_counts(spark: SparkSession, data_dir: str, out: str,
         events = dedup_events(parse_events(batch)).withColumn("day", F.to_date("event_time"))
         merged = merge_distinct(spark, f"{out}/events", events, "day")
         hourly = hourly_counts(merged.drop("day")).withColumn("day", F.to_date("hour_start"))
-        overwrite_partitions(hourly, f"{out}/hourly", "day")
+        replace_partitions(hourly, f"{out}/hourly", "day")
 
     return _start(_stream(spark, data_dir, "click_log", max_files), out, "click_stream_hourly_counts", handle,
                   trigger=trigger)
@@ -119,7 +137,7 @@ def click_stream_hourly_counts(spark: SparkSession, data_dir: str, output_dir: s
     """Events and users per event-time hour, type and subtype, from the click log read as a stream."""
     out = output_dir or scratch_path(spark, "click_stream_hourly_counts")
     _drain(run_click_stream_hourly_counts(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/hourly").select("hour_start", "event_type", "event_subtype", "events", "users")
+    return read_result(spark, out, "hourly").select("hour_start", "event_type", "event_subtype", "events", "users")
 
 
 # ----------------------------------------------------------------------------------- VIN engagement
@@ -135,7 +153,7 @@ def run_click_stream_vin_engagement(spark: SparkSession, data_dir: str, out: str
                  .withColumn("bucket", key_bucket(["vin"], buckets)))
         merged = merge_distinct(spark, f"{out}/facts", facts, "bucket")
         engagement = vin_engagement_with_clicks(merged, "user_id").withColumn("bucket", key_bucket(["vin"], buckets))
-        overwrite_partitions(engagement, f"{out}/engagement", "bucket")
+        replace_partitions(engagement, f"{out}/engagement", "bucket")
 
     return _start(_stream(spark, data_dir, "click_log", max_files), out, "click_stream_vin_engagement", handle,
                   trigger=trigger)
@@ -145,7 +163,7 @@ def click_stream_vin_engagement(spark: SparkSession, data_dir: str, output_dir:
     """Per-VIN unique users, contact-form edits and click map, kept current from the stream."""
     out = output_dir or scratch_path(spark, "click_stream_vin_engagement")
     _drain(run_click_stream_vin_engagement(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/engagement").select("vin", "unique_users", "clicks", "edit_contact_form")
+    return read_result(spark, out, "engagement").select("vin", "unique_users", "clicks", "edit_contact_form")
 
 
 # -------------------------------------------------------------------------------------- mail index
@@ -161,7 +179,7 @@ def run_mail_stream_index(spark: SparkSession, data_dir: str, out: str, buckets:
         merged = merge_distinct(spark, f"{out}/postings", postings, "bucket")
         index = (merged.groupBy("bucket", "role", "address")
                  .agg(F.sort_array(F.collect_list("message_id")).alias("message_ids")))
-        overwrite_partitions(index, f"{out}/index", "bucket")
+        replace_partitions(index, f"{out}/index", "bucket")
 
     return _start(_stream(spark, data_dir, "mail_lines", max_files), out, "mail_stream_index", handle,
                   trigger=trigger)
@@ -171,7 +189,7 @@ def mail_stream_index(spark: SparkSession, data_dir: str, output_dir: str | None
     """Mail address index maintained as message lines stream in."""
     out = output_dir or scratch_path(spark, "mail_stream_index")
     _drain(run_mail_stream_index(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/index").select("role", "address", "message_ids")
+    return read_result(spark, out, "index").select("role", "address", "message_ids")
 
 
 # -------------------------------------------------------------------------------------- word counts
@@ -193,7 +211,4 @@ def word_count_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     """Word frequencies kept current while paragraph lines stream in."""
     out = output_dir or scratch_path(spark, "word_count_stream")
     _drain(run_word_count_stream(spark, data_dir, out))
-    return spark.read.parquet(f"{out}/counts").select("word", "count")
-
-
-
+    return read_result(spark, out, "counts").select("word", "count")

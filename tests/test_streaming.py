@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ridgeline.plans import clicklog_sql, indexes_sql, sessions_sql, text_sql
-from ridgeline.streaming import jobs
+from ridgeline.plans.sessions import session_build_job, session_upsert_merge
+from ridgeline.streaming import jobs, tables
 from tests.helpers import assert_same_rows, duck, rows_of
 
 
@@ -55,7 +57,7 @@ def test_restart_over_new_files_matches_batch(spark, odd, scratch, table, run, r
     for i in range(2, 4):
         _arrive(pieces[i], target, i)
     run(spark, data, out, max_files=1).awaitTermination()
-    got = spark.read.parquet(f"{out}/{result}").select(*cols)
+    got = jobs.read_result(spark, out, result).select(*cols)
     assert_same_rows(rows_of(got), duck(odd, sql))
 
 
@@ -73,5 +75,46 @@ def test_vin_engagement_stream_matches_batch(spark, odd, scratch):
         SELECT vin, count(DISTINCT key) AS unique_users,
           count(DISTINCT CASE WHEN event_type = 'EDIT' AND event_subtype = 'CONTACT_FORM' THEN key END)
         FROM e WHERE vin IS NOT NULL GROUP BY vin"""
-    got = spark.read.parquet(f"{out}/engagement").select("vin", "unique_users", "edit_contact_form")
+    got = jobs.read_result(spark, out, "engagement").select("vin", "unique_users", "edit_contact_form")
     assert_same_rows(rows_of(got), duck(odd, sql))
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_logs_of_no_or_one_row(spark, odd, scratch, rows):
+    for name in ("click_log", "mail_lines", "paragraphs"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(rows).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    sizes = {job.__name__: job(spark, scratch).count() for job in
+             (jobs.click_stream_sessions, jobs.click_stream_field_profile, jobs.click_stream_hourly_counts,
+              jobs.click_stream_vin_engagement, jobs.mail_stream_index, jobs.word_count_stream)}
+    assert rows or not any(sizes.values()), sizes
+    assert_same_rows(rows_of(session_upsert_merge(spark, scratch)), rows_of(session_build_job(spark, scratch)))
+
+
+def test_stop_between_writing_and_publishing(spark, odd, scratch, monkeypatch):
+    data, out = f"{scratch}/data", f"{scratch}/out"
+    target, pieces = _split_table(spark, odd, "click_log", data, 2)
+    _arrive(pieces[0], target, 0)
+    jobs.run_click_stream_sessions(spark, data, out).awaitTermination()
+    before = rows_of(jobs.read_result(spark, out, "sessions"))
+    _arrive(pieces[1], target, 1)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "publish", stopped)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_click_stream_sessions(spark, data, out).awaitTermination()
+    assert_same_rows(rows_of(jobs.read_result(spark, out, "sessions")), before)
+    jobs.run_click_stream_sessions(spark, data, out).awaitTermination()
+    assert_same_rows(rows_of(jobs.read_result(spark, out, "sessions").select(*CASES[0][4])), duck(odd, sessions_sql.SESSION_ROWS))
+
+
+def test_updates_replace_whole_partitions(spark, scratch):
+    schema = "v int, day string"
+    path = f"{scratch}/table"
+    assert tables.current_rows(spark, path, "day", schema).count() == 0
+    for rows in ([(1, "a"), (2, "b"), (3, None)], [(4, "b"), (5, "c")], [], [(6, None)]):
+        tables.replace_partitions(spark.createDataFrame(rows, schema), path, "day")
+    assert_same_rows(rows_of(tables.current_rows(spark, path, "day", schema)), [(1, "a"), (4, "b"), (5, "c"), (6, None)])
+    assert sorted(str(r["part"]) for r in tables.superseded(spark, path).collect()) == ["None", "b"]
