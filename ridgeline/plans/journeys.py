@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.operators import journeys as J
+from ridgeline.operators.recommendations import recommend
 from ridgeline.plans.clicklog import load_distinct_events, load_typed_events
 
 
@@ -21,3 +22,8 @@ def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_cross_shopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle models that the same users consider, with the lift over chance."""
     return J.cross_shopping(load_distinct_events(spark, data_dir))
+
+
+def vehicle_recommendation_job(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """Per user, up to ``most`` vehicles they haven't looked at, learned from what all users looked at."""
+    return recommend(load_typed_events(spark, data_dir), most)
