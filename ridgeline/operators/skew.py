@@ -29,11 +29,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str | Colu
             .select(*rows.columns, "_found.*"))
 
 
-def number_rows(rows: DataFrame, group: str, row_id: str, name: str, slices: int = 1024) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, row_id: str, name: str, slices: int | Column = 1024) -> DataFrame:
     """Add ``name`` (bigint): gapless numbers from 0 within each ``group``, in no set order.
 
-    Each group is cut into ``slices`` by a hash of ``row_id``; slices are numbered side by side and shifted
-    by the sizes of earlier slices.  Those offsets are broadcast: at most ``slices`` rows for each group, so
+    Each group is cut into ``slices``, a number or a column with one for each group, by a hash of ``row_id``;
+    slices are numbered side by side and shifted by the sizes of earlier slices.  Those offsets are broadcast: at most ``slices`` rows for each group, so
     the number of groups must have a bound of its own.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), F.lit(slices)))
