@@ -34,6 +34,10 @@ LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 
 
+#: Pieces of one length are numbered in slices of about so many tokens, each by one task.
+SLICE_TOKENS = 1 << 24
+
+
 class Run(NamedTuple):
     """Pieces ``first`` to ``last`` of one length: ``each`` of them side by side in every sequence from ``sequence`` on."""
     length: int
@@ -188,7 +192,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     runs = docs.sparkSession.createDataFrame(
         plan_sequences(counts, capacity), "of bigint, first bigint, last bigint, each bigint, sequence bigint, at bigint")
-    numbered = number_rows(pieces.withColumn("_key", F.struct("doc_id", "piece")), "length", "_key", "_number", slices=256)
+    slices = F.array(*[F.lit(counts.get(n, 0) * n // SLICE_TOKENS + 1) for n in range(capacity + 1)])[F.col("length")]
+    numbered = number_rows(pieces.withColumn("_key", F.struct("doc_id", "piece")), "length", "_key", "_number", slices)
     nth = F.col("_number") - F.col("first")
     return (numbered.join(F.broadcast(runs), (F.col("length") == F.col("of")) & F.col("_number").between(F.col("first"), F.col("last")))
             .select(*pieces.columns, (F.col("sequence") + F.expr("(_number - first) div each")).alias("sequence_id"),

@@ -109,3 +109,51 @@ def test_very_long_white_space(tokenizer, space):
     for text in (f"some{run}words", f"{run}!", f"a b{run}", f"a{run}<|endoftext|>{run}b", f"a{run}\x1c"):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert tokens.of(text) == struct.pack(f"<{len(ids)}I", *ids), text[:9]
+
+
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences that hold ``lengths``, by trying every way to place them."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[at]}:
+            i = rooms.index(room)
+            place(at + 1, rooms[:i] + [room - lengths[at]] + rooms[i + 1 :])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_sequences_are_as_few_as_a_full_search_finds():
+    rng, more = random.Random(3), 0
+    for _ in range(300):
+        lengths = sorted((rng.randint(1, 20) for _ in range(rng.randint(0, 9))), reverse=True)
+        sequences = len(laid_out(packing.plan_sequences(dict(Counter(lengths)), 20)))
+        extra = sequences - fewest_sequences(lengths, 20)
+        assert 0 <= extra <= 1, lengths
+        more += extra
+    assert more <= 15
+
+
+def test_any_number_of_slices_gives_whole_sequences(spark, monkeypatch):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        vocabulary = f.read()
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', cast(id % 7 as int)) as text")
+    found = []
+    for tokens in (packing.SLICE_TOKENS, 50):
+        monkeypatch.setattr(packing, "SLICE_TOKENS", tokens)
+        rows = packing.pack_documents(docs, vocabulary, capacity=16).collect()
+        ends = defaultdict(int)
+        for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+            assert r["offset"] == ends[r["sequence_id"]]
+            ends[r["sequence_id"]] += r["length"]
+        assert max(ends.values()) <= 16 and len({r["doc_id"] for r in rows}) == 300
+        found.append(len(ends))
+    assert found[0] == found[1]
