@@ -73,6 +73,12 @@ def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
 
 # --------------------------------------------------------------------------------------- upsert merge
 
+def write_sessions_table(rows: DataFrame, path: str, buckets: int) -> None:
+    """Store session rows partitioned by a hash bucket of the user, so a merge writes only the
+    buckets its users fall in."""
+    replace_partitions(rows.withColumn("bucket", key_bucket(["user_id"], buckets)), path, "bucket")
+
+
 def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, buckets: int) -> DataFrame:
     """Merge typed events into the sessions table at ``path`` (created if absent) and return the table.
 
@@ -126,7 +132,7 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store sessions of the earlier half of the log (by file order), then upsert the rest into them."""
     out = output_dir or scratch_path(spark, "session_upsert")
     earlier, batch = split_by_file_order(read_table(spark, data_dir, "click_log"))
-    upsert_sessions(spark, f"{out}/sessions", parse_events(earlier), buckets)
+    write_sessions_table(session_rows(parse_events(earlier)), f"{out}/sessions", buckets)
     table = upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
     return table.select("user_id", "seq", *EVENT_FIELDS)
 
