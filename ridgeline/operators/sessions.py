@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.context import shared_root
 from ridgeline.functions.hashing import sampled
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
-from ridgeline.operators.clicklog import EVENT_FIELDS, SESSION_ORDER, SUBTYPES, dedup_events
+from ridgeline.operators.clicklog import EVENT_FIELDS, SESSION_ORDER, SUBTYPES
 from ridgeline.operators.positions import number_within_groups, running_sum_within_groups
 
 # Session classes in rule order; the first matching rule wins.
@@ -44,8 +45,7 @@ def session_rows(events: DataFrame, key: str = "user_id") -> DataFrame:
     features compared element by element.  Users with many events are numbered by
     several tasks.
     """
-    distinct = dedup_events(events)
-    numbered = number_within_groups(distinct, [key], SESSION_ORDER, "seq")
+    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", once=True)
     return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS)
 
 
@@ -58,6 +58,8 @@ def gap_sessions(rows: DataFrame, gap_minutes: int = 30, key: str = "user_id",
     the "starts a session" flags computed in position slices, so a crawler's rows are spread over
     many tasks.
     """
+    shared_root(rows.sparkSession)
+    rows = rows.select(key, "seq", "event_time").checkpoint(eager=True)
     prev = rows.select(key, (F.col("seq") + 1).alias("seq"), F.col("event_time").alias("_prev_time"))
     flagged = rows.select(key, "seq", "event_time").join(prev, [key, "seq"], "left").withColumn(
         "_starts", F.when(F.col("_prev_time").isNull()

@@ -76,6 +76,24 @@ def test_positions_follow_local_times_in_any_zone(spark):
         assert found == {("crawler", t): i for i, t in enumerate(times)} | {(f"u{i}", times[i]): 0 for i in range(1, 30)}
 
 
+def test_large_groups_are_numbered_in_slices(spark):
+    """Two large groups, one without a name, with repeated rows and times that are missing or shared."""
+    rows = [(user, t % 97 or None, t) for user in ("crawler", None) for t in range(2000)] + [("u", 5, 1), ("u", None, 2)]
+    df = spark.createDataFrame(rows, "user string, t int, n int")
+    found = number_within_groups(df.unionByName(df), ["user"], ["t", "n"], "at", slice_rows=300, once=True).collect()
+    expected = []
+    for user in ("crawler", None, "u"):
+        own = sorted((r for r in rows if r[0] == user), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        expected += [(*r, i) for i, r in enumerate(own)]
+    assert_same_rows([tuple(r) for r in found], expected)
+
+
+def test_sessions_pass_one_shuffle(spark, sf):
+    plan = session_rows(parse_events(read_table(spark, sf, "click_log")))._jdf.queryExecution().executedPlan().toString()
+    whole_rows = plan.split("BroadcastExchange")[0]
+    assert whole_rows.count("Exchange hashpartitioning") == 1
+
+
 def test_jobs_with_no_session_to_keep(spark, sf, scratch):
     read_table(spark, sf, "session_file").limit(0).write.parquet(f"{scratch}/session_file.parquet")
     assert sessions.subtype_stats_chain_job(spark, scratch).columns == ["session_type", "event_subtype", "session_count", "total_count", "sum_of_squares", "mean", "variance"]
