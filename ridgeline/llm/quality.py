@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ridgeline.context import shared_root
 from ridgeline.operators.rows import without_rows
-from ridgeline.operators.samples import take_sample
 
 FEATURES = ("vocabulary", "repeated", "word_length", "short_words", "upper", "digits", "marks", "spaces", "lines", "bytes")
 UPPER, DIGITS = slice(ord("A"), ord("Z") + 1), slice(ord("0"), ord("9") + 1)
+#: All good and bad rows of a block are compared, so work for each row grows with this number.
+BLOCK_ROWS = 1_000
 MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 
 
@@ -58,47 +59,86 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(self.inputs(rows) @ self.weights - self.cut, -500, 500)))
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, pairs: int = 50_000, steps: int = 30, penalty: float = 1e-3,
-                seed: int = 0) -> Ranking:
+def training_blocks(labelled: DataFrame) -> DataFrame:
+    """``features, good, copies`` for each block of about ``BLOCK_ROWS`` rows of ``doc_id, of, features, good``, dealt by a hash.
+
+    Repeated rows become one with their number, so that no block is much larger than the others.
+    """
+    rows = labelled.groupBy("doc_id", "of", "good").agg(F.any_value("features").alias("features"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    block = F.pmod(F.xxhash64("doc_id", "of"), F.lit(rows.count() // BLOCK_ROWS + 1))
+    sorted_rows = F.array_sort(F.collect_list(F.struct("doc_id", "of", "good", "copies", "features")))
+    return (rows.groupBy(block).agg(sorted_rows.alias("rows"))
+            .select(F.flatten("rows.features").alias("features"), F.col("rows.good").alias("good"), F.col("rows.copies").alias("copies")).checkpoint())
+
+
+def _total(blocks: DataFrame, part: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part(features, good, copies)`` over all blocks; each task sends one short vector."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for features, good, copies in zip(*(batch[c] for c in ("features", "good", "copies"))):
+                found = part(features.values.to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)),
+                             good.values.to_numpy(zero_copy_only=False).astype(bool), copies.values.to_numpy(zero_copy_only=False))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["total"])
+
+    return np.sum([r["total"] for r in blocks.mapInArrow(run, "total array<double>").collect()], axis=0)
+
+
+def fit_ranking(blocks: DataFrame, steps: int = 30, penalty: float = 1e-3) -> Ranking:
     """Fit strengths so that a good document beats a bad one: logistic loss on the differences of their inputs.
 
-    ``pairs`` random pairs of one good and one bad row are ranked by Newton's method.  The cut is the quantile of
-    the strengths that leaves as large a share below as the rows have bad ones.  Without rows of both kinds
-    nothing can be ranked, and every document scores 0.5.
+    Every row takes part: in each block all good rows are paired with all bad ones, and Newton's method sums over the
+    blocks.  The cut leaves as large a share of all strengths below as the rows have bad ones.  Without rows of both
+    kinds nothing can be ranked, and every document scores 0.5.
     """
-    width = 2 * len(FEATURES)
-    if not len(rows):
-        return Ranking(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(width), 0.0)
-    usual = rows[good] if good.any() else rows
-    model = Ranking(np.median(usual, axis=0), usual.std(axis=0) + 1e-3, np.zeros(width), 0.0)
-    if good.all() or not good.any():
-        return model
-    inputs, rng = model.inputs(rows), np.random.default_rng(seed)
-    apart = inputs[rng.choice(np.flatnonzero(good), pairs)] - inputs[rng.choice(np.flatnonzero(~good), pairs)]
+    size, width = len(FEATURES), 2 * len(FEATURES)
+    sums = _total(blocks, lambda x, good, n: np.concatenate([[n[good].sum(), n[~good].sum()], n[good] @ x[good], n[good] @ x[good] ** 2]))
+    if not np.ndim(sums) or not sums[0] or not sums[1]:
+        return Ranking(np.zeros(size), np.ones(size), np.zeros(width), 0.0)
+    bad, mean = sums[1], sums[2:2 + size] / sums[0]
+    model = Ranking(mean, np.sqrt(np.maximum(sums[2 + size:] / sums[0] - mean ** 2, 0)) + 1e-3, np.zeros(width), 0.0)
+
+    def newton(x: np.ndarray, good: np.ndarray, n: np.ndarray) -> np.ndarray:
+        better, worse = model.inputs(x[good]), model.inputs(x[~good])
+        pairs = np.outer(n[good], n[~good])
+        lost = 1 / (1 + np.exp(np.clip((better @ model.weights)[:, None] - worse @ model.weights, -500, 500)))
+        close, lost = pairs * lost * (1 - lost), pairs * lost
+        across = better.T @ close @ worse
+        curve = (better.T * close.sum(1)) @ better + (worse.T * close.sum(0)) @ worse - across - across.T
+        return np.concatenate([[pairs.sum()], better.T @ lost.sum(1) - worse.T @ lost.sum(0), curve.ravel()])
+
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(apart @ model.weights, -500, 500)))
-        slope = apart.T @ lost / pairs - penalty * model.weights
-        curve = (apart * (lost * (1 - lost))[:, None]).T @ apart / pairs + penalty * np.eye(width)
-        model.weights = model.weights + np.linalg.solve(curve, slope)
-    model.cut = float(np.quantile(inputs @ model.weights, 1 - good.mean()))
+        found = _total(blocks, newton)
+        pairs = max(found[0], 1.0)
+        step = np.linalg.solve(found[1 + width:].reshape(width, width) / pairs + penalty * np.eye(width), found[1:1 + width] / pairs - penalty * model.weights)
+        model.weights = model.weights + step
+        if np.abs(step).max() < 1e-9:
+            break
+    high = np.abs(model.weights) @ np.repeat([6.0, 36.0], size) + 1.0
+    low = -high
+    for _ in range(3):  # each pass narrows the place of the cut to one of 4096 parts
+        edges = np.linspace(low, high, 4097)
+        below = np.cumsum(_total(blocks, lambda x, good, n: np.histogram(model.inputs(x) @ model.weights, np.append(-np.inf, edges), weights=n)[0]))
+        at = min(int(np.searchsorted(below, bad, "right")) - 1, 4095)
+        low, high = edges[at], edges[at + 1]
+    model.cut = float(low)
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-                  most_labels: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """``doc_id, held_out, score, predicted, of`` for every row of ``docs``; a higher score means likelier good, ``of`` is the text's XXH64.
 
-    The ranking learns from at most ``most_labels`` labelled rows, chosen by a hash of their ids.  Ids whose CRC-32
-    leaves remainder 1 on division by 3 are held out.  Labels other than 0 and 1, and labels of unknown ids, are
+    The ranking learns from all labelled rows but those held out: ids whose CRC-32 leaves remainder 1 on division by 3.  Labels other than 0 and 1, and labels of unknown ids, are
     ignored.  Repeated ids are scored each by their own text.
     """
     shared_root(docs.sparkSession)
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
     rows = text_features(docs, doc_id, text).withColumn("held_out", F.coalesce(held_out, F.lit(False))).checkpoint()
     known = labels.select(F.col(doc_id).alias("_of"), F.col(label).alias("_label")).filter("_label in (0, 1)")
-    seen = rows.filter("not held_out").join(known, F.col("doc_id") == F.col("_of")).select("doc_id", "of", "features", "_label")
-    taken = sorted(take_sample(seen, seen.count(), most_labels, "doc_id", "of"))
-    model = fit_ranking(np.array([r["features"] for r in taken], float).reshape(-1, len(FEATURES)), np.array([r["_label"] == 1 for r in taken], bool))
+    seen = rows.filter("not held_out").join(known, F.col("doc_id") == F.col("_of")).select("doc_id", "of", "features", (F.col("_label") == 1).alias("good"))
+    model = fit_ranking(training_blocks(seen))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

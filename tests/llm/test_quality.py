@@ -30,6 +30,19 @@ def test_odd_rows_and_labels_of_one_kind(spark):
     assert quality.score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_every_labelled_row_counts(spark):
+    """The cut leaves exactly the bad rows' share of all 30,000 rows below, and repeating all rows changes nothing."""
+    rng = np.random.default_rng(5)
+    good = rng.random(30_000) < 0.7
+    x = rng.normal(size=(len(good), len(quality.FEATURES))) + good[:, None] * 0.5
+    rows = spark.createDataFrame([(i, i, x[i].tolist(), bool(good[i])) for i in range(len(good))],
+                                 "doc_id bigint, of bigint, features array<double>, good boolean")
+    model = quality.fit_ranking(quality.training_blocks(rows))
+    assert (model.score(x) < 0.5).sum() == (~good).sum()
+    twice = quality.fit_ranking(quality.training_blocks(rows.unionByName(rows)))
+    assert np.allclose(twice.weights, model.weights) and np.isclose(twice.cut, model.cut)
+
+
 @pytest.mark.parametrize("text", [None, "", "   ", "É", "a a a"])
 def test_features_are_finite(text):
     assert np.isfinite(quality.features(text)).all() and len(quality.features(text)) == len(quality.FEATURES)
