@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from ridgeline.operators import recommendations
 from ridgeline.operators.recommendations import recommend
 from ridgeline.plans import journeys
 from ridgeline.plans import journeys_sql as Q
@@ -21,6 +22,13 @@ def test_matches_expected_sql(spark, data_root, folder):
     assert_same_rows(found, duck(data, Q.VEHICLE_RECOMMENDATION))
 
 
+def test_vehicles_far_down_a_model_and_views_read_once(spark, sf, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_VEHICLES", 3)
+    found = journeys.vehicle_recommendation_job(spark, sf)
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(found), duck(sf, Q.VEHICLE_RECOMMENDATION))
+
+
 def test_unseen_vehicles_of_models_that_others_like(spark):
     # made-up views: users of Ant also like Bee; one user saw every vehicle, one saw none
     rows = [("u1", "a1", "X", "Ant"), ("u1", "b1", "X", "Bee"), ("u2", "a1", "X", "Ant"), ("u3", "c1", "X", "Cow"), ("u3", "c2", "X", "Cow"),
