@@ -82,20 +82,17 @@ def write_sessions_table(rows: DataFrame, path: str, buckets: int) -> None:
 def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, buckets: int) -> DataFrame:
     """Merge typed events into the sessions table at ``path`` (created if absent) and return the table.
 
-    Affected users' sessions become the distinct union of stored and new events, renumbered; other
-    users' rows are copied unchanged.  Only the buckets holding affected users are written anew.
+    Sessions become the distinct union of stored and new events, renumbered, which leaves those of users without new
+    events as they are.  Only the buckets holding affected users are written anew.
     Merging the same events again leaves the table unchanged.
     """
     new = new_events.select("user_id", *EVENT_FIELDS)
     schema = session_table_schema(new.schema)
     stored = current_rows(spark, path, "bucket", schema)
-    affected = new.select("user_id").distinct()
-    touched = affected.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
-    in_touched = stored.join(touched, "bucket", "left_semi")
-    unchanged = in_touched.join(affected, "user_id", "left_anti")
-    events = in_touched.join(affected, "user_id", "left_semi").select("user_id", *EVENT_FIELDS).unionByName(new)
-    merged = session_rows(events).withColumn("bucket", key_bucket(["user_id"], buckets))
-    replace_partitions(unchanged.select(*schema.names).unionByName(merged), path, "bucket")
+    touched = new.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
+    in_touched = stored.join(F.broadcast(touched), "bucket", "left_semi").select("user_id", *EVENT_FIELDS)
+    merged = session_rows(in_touched.unionByName(new)).withColumn("bucket", key_bucket(["user_id"], buckets))
+    replace_partitions(merged, path, "bucket")
     return current_rows(spark, path, "bucket", schema)
 
 

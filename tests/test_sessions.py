@@ -135,6 +135,14 @@ def test_upsert_merge_is_idempotent(spark, odd, scratch):
     assert_same_rows(once, duck(odd, Q.SESSION_ROWS))
 
 
+def test_upsert_joins_no_whole_sessions(spark, odd, scratch, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sessions, "replace_partitions", lambda content, path, column: stored.append(content))
+    sessions.upsert_sessions(spark, f"{scratch}/table", parse_events(read_table(spark, odd, "click_log")), 8)
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
+
+
 def test_gap_split_in_small_slices_matches_sql(spark, sf):
     from ridgeline.operators.sessions import gap_sessions
     rows = session_rows(parse_events(read_table(spark, sf, "click_log")))
