@@ -30,7 +30,7 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """Sessions of distinct valid events per user, one row per event with its position ``seq``.
 
     Writes the rejected rows with their reason (``quarantine/``) and one line per session,
-    ``user_id<TAB>{session JSON}`` with nulls shown (``sessions/``), from sorted rows, so that no session has to fit
+    ``user_id<TAB>{session JSON}`` with nulls shown (``sessions/``, gzipped text), from sorted rows, so that no session has to fit
     in memory.  The numbered rows are checkpointed once and both the delivered lines and the returned rows are read
     from there.
     """
@@ -38,7 +38,7 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     rows = session_rows(parse_events(raw)).checkpoint(eager=True)
-    write_grouped_record_text(rows, "user_id", "seq", EVENT_FIELDS, f"{out}/sessions")
+    write_grouped_record_text(rows, "user_id", "seq", EVENT_FIELDS, f"{out}/sessions", compression="gzip")
     return rows
 
 

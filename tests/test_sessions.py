@@ -1,5 +1,7 @@
 """Session building, delivered-session jobs and statistics against their DuckDB statements and invariants."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,12 @@ def test_upsert_joins_no_whole_sessions(spark, odd, scratch, monkeypatch):
     assert "LeftAnti" not in plan
 
 
+def test_session_lines_are_stored_compressed(spark, odd, scratch):
+    users = sessions.session_build_job(spark, odd, f"{scratch}/out").select("user_id").distinct().count()
+    assert spark.read.text(f"{scratch}/out/sessions").count() == users
+    assert all(name.endswith(".gz") for name in os.listdir(f"{scratch}/out/sessions") if name.startswith("part"))
+
+
 def test_gap_split_in_small_slices_matches_sql(spark, sf):
     from ridgeline.operators.sessions import gap_sessions
     rows = session_rows(parse_events(read_table(spark, sf, "click_log")))
