@@ -159,3 +159,11 @@ def test_city_bucket_outputs_are_ordered(spark, sf, scratch):
                 user, rest = line[2:].split(",", 1)
                 keys.append((user, rest.split("),", 1)[0]))
         assert keys == sorted(keys, key=lambda k: (k[0], "" if k[1] == "null" else k[1]))
+
+
+def test_moves_between_vehicles_read_no_later_columns(spark, sf, monkeypatch):
+    numbered = []
+    number = vehicles.number_within_groups
+    monkeypatch.setattr(vehicles, "number_within_groups", lambda df, *rest, **more: numbered.append(df.columns) or number(df, *rest, **more))
+    vehicles.vin_transitions(spark, sf)
+    assert numbered == [["user_id", "event_time", "event_type", "event_subtype", "city", "vin"]]
