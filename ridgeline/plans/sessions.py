@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ridgeline.context import scratch_path
+from ridgeline.context import scratch_path, shared_root
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
 from ridgeline.operators.sessions import (
@@ -86,7 +86,8 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     events as they are.  Only the buckets holding affected users are written anew.
     Merging the same events again leaves the table unchanged.
     """
-    new = new_events.select("user_id", *EVENT_FIELDS)
+    shared_root(spark)
+    new = new_events.select("user_id", *EVENT_FIELDS).checkpoint(eager=True)  # typed once, for all the uses below
     schema = session_table_schema(new.schema)
     stored = current_rows(spark, path, "bucket", schema)
     touched = new.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
