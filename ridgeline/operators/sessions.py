@@ -12,6 +12,7 @@ Two representations are used:
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from ridgeline.context import shared_root
 from ridgeline.functions.hashing import sampled
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, SESSION_ORDER, SUBTYPES
-from ridgeline.operators.positions import number_within_groups, running_sum_within_groups
+from ridgeline.operators.positions import GROUP_SLICE_ROWS, number_within_groups, running_sum_within_groups
 
 # Session classes in rule order; the first matching rule wins.
 SESSION_TYPES = ("submitter", "clicker", "shower", "visitor", "other")
@@ -34,18 +35,24 @@ DEFAULT_SEED = 42
 DEFAULT_MAX_EVENTS = 100
 STAT_COLUMNS = ("session_type", "event_subtype", "session_count", "total_count", "sum_of_squares", "mean",
                 "variance")
+#: Events in one packed piece of a session.
+PIECE_EVENTS = 1000
+#: Events in the JSON text of a piece; times are text as Spark casts them, which keeps every digit.
+PIECE_SCHEMA = ("array<struct<event_type:string,event_subtype:string,event_time:string,city:string,vin:string,"
+                "condition:string,year:int,make:string,model:string,trim:string,body_style:string,cab_style:string,"
+                "price:double,mileage:int,free_carfax_report:boolean,features:array<string>>>")
 
 
 # ---------------------------------------------------------------------------------------------- rows
 
-def session_rows(events: DataFrame, key: str = "user_id") -> DataFrame:
+def session_rows(events: DataFrame, key: str = "user_id", slice_rows: int = GROUP_SLICE_ROWS) -> DataFrame:
     """One row per distinct event of each ``key`` with ``seq`` in session order.
 
     Order: event time, type, subtype, then the remaining event fields in column order, nulls first,
-    features compared element by element.  Users with many events are numbered by
+    features compared element by element.  Users with more than ``slice_rows`` events are numbered by
     several tasks.
     """
-    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", once=True)
+    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", slice_rows, once=True)
     return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS)
 
 
@@ -84,6 +91,31 @@ def session_arrays(rows: DataFrame, key: str = "user_id") -> DataFrame:
             .select(key, F.transform("_ev", lambda x: x["e"]).alias("events")))
 
 
+def packed_sessions(rows: DataFrame, key: str = "user_id") -> DataFrame:
+    """Sessions as ``key, events`` with events packed in pieces ``{first, json_gz}``, ordered by ``first``.
+
+    A piece holds up to ``PIECE_EVENTS`` events from position ``first`` on, as a gzipped JSON array.  Pieces are packed
+    by many tasks, and only packed ones meet in the session's record.  As plain structs, some five million
+    events exceed the 2 GB that a Spark row can hold.
+    """
+    pack = F.udf(lambda text: gzip.compress(text.encode(), mtime=0), "binary", useArrow=False)
+    event = F.struct(*[F.col(f).cast("string").alias(f) if f == "event_time" else F.col(f) for f in EVENT_FIELDS])
+    first = (F.col("seq") - F.col("seq") % PIECE_EVENTS).alias("first")
+    pieces = rows.groupBy(key, first).agg(F.array_sort(F.collect_list(F.struct("seq", event.alias("e")))).alias("_ev"))
+    packed = pieces.select(key, F.struct("first", pack(F.to_json(F.col("_ev.e"))).alias("json_gz")).alias("_piece"))
+    return packed.groupBy(key).agg(F.array_sort(F.collect_list("_piece")).alias("events"))
+
+
+def unpacked_rows(pieces: DataFrame, piece: str = "piece") -> DataFrame:
+    """One row per event of each packed ``piece``, with ``seq`` and the event's fields in its place."""
+    unpack = F.udf(lambda data: gzip.decompress(data).decode(), "string", useArrow=False)
+    others = [c for c in pieces.columns if c != piece]
+    texts = pieces.select(*others, F.col(piece)["first"].alias("_first"), unpack(F.col(piece)["json_gz"]).alias("_text"))
+    events = texts.select(*others, "_first", F.posexplode(F.from_json("_text", PIECE_SCHEMA, {"mode": "FAILFAST"})).alias("_at", "_e"))
+    fields = [F.col("_e")[f].cast("timestamp_ntz").alias(f) if f == "event_time" else F.col("_e")[f].alias(f) for f in EVENT_FIELDS]
+    return events.select(*others, (F.col("_first") + F.col("_at")).alias("seq"), *fields)
+
+
 # ---------------------------------------------------------------------------- delivered session files
 
 def delivered_sessions(session_file: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
 from ridgeline.operators.sessions import (
     DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes, gap_sessions,
-    class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats,
-    per_subtype_counts, sample_by_class, session_arrays, session_rows, with_event_count)
+    class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats, packed_sessions,
+    per_subtype_counts, sample_by_class, session_arrays, session_rows, unpacked_rows, with_event_count)
 from ridgeline.sources.containers import read_key_value_container, write_key_value_container
 from ridgeline.sources.sinks import write_grouped_record_text, write_record_text
 from ridgeline.sources.tables import read_table
@@ -42,17 +42,34 @@ def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return rows
 
 
-def session_container_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+#: Users with more log lines than this have their session stored packed.
+LARGE_SESSION_LINES = 250_000
+
+
+def session_container_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          large_lines: int = LARGE_SESSION_LINES) -> DataFrame:
     """Sessions stored as ``{key: user_id, value: {user_id, events}}`` Avro records, then read back.
 
+    Each user has one record: in ``sessions/``, or in ``large_sessions/`` for users with more than ``large_lines`` log
+    lines, whose events are packed since a plain list of them may not fit in one row (see ``packed_sessions``).
     Returns one row per event of each record read back: ``record_key, user_id, seq`` and the event.
     """
     out = output_dir or scratch_path(spark, "session_container")
     raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    arrays = session_arrays(session_rows(parse_events(raw)))
+    # At most one user for every ``large_lines`` lines.  As plain values they are sorted out before any line is typed.
+    counted = raw.filter("user_id is not null").groupBy("user_id").agg(F.count(F.lit(1)).alias("lines"))
+    large = [r["user_id"] for r in counted.filter(F.col("lines") > large_lines).collect()]
+    others = raw.filter(F.col("user_id").isNull() | ~F.col("user_id").isin(large)) if large else raw
+    arrays = session_arrays(session_rows(parse_events(others)))
     schema = write_key_value_container(arrays, "user_id", _session_record(), f"{out}/sessions")
-    return read_session_container(spark, f"{out}/sessions", schema)
+    rows = read_session_container(spark, f"{out}/sessions", schema)
+    if not large:
+        return rows
+    events = parse_events(raw.filter(F.col("user_id").isin(large)))
+    packed = packed_sessions(session_rows(events, slice_rows=large_lines))
+    schema = write_key_value_container(packed, "user_id", _session_record(), f"{out}/large_sessions")
+    return rows.unionByName(read_large_session_container(spark, f"{out}/large_sessions", schema))
 
 
 def read_session_container(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -64,6 +81,14 @@ def read_session_container(spark: SparkSession, path: str, schema: StructType |
                            *[F.col("e")[f].alias(f) for f in EVENT_FIELDS])
 
 
+def read_large_session_container(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of a container of packed sessions, as ``read_session_container`` gives them for the others."""
+    records = read_key_value_container(spark, path, schema)
+    # The pieces are taken out of the record first, or each piece would carry a copy of the whole record along.
+    whole = records.select(F.col("key").alias("record_key"), F.col("value.user_id").alias("user_id"), F.col("value.events").alias("pieces"))
+    return unpacked_rows(whole.select("record_key", "user_id", F.explode("pieces").alias("piece")))
+
+
 def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of distinct valid events cut wherever more than ``gap_minutes`` pass without an event:
     ``user_id, session_index, start_time, end_time, events``."""

@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.sessions import classify_sessions, per_subtype_counts, session_rows
+from ridgeline.operators.sessions import classify_sessions, packed_sessions, per_subtype_counts, session_rows, unpacked_rows
 from ridgeline.operators.clicklog import parse_events
 from ridgeline.operators.positions import number_within_groups
 from ridgeline.plans import sessions
 from ridgeline.plans import sessions_sql as Q
+from ridgeline.sources.containers import read_key_value_container
 from ridgeline.sources.tables import read_table
 from ridgeline.streaming import jobs as streams
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -151,6 +152,29 @@ def test_session_lines_are_stored_compressed(spark, odd, scratch):
     assert all(name.endswith(".gz") for name in os.listdir(f"{scratch}/out/sessions") if name.startswith("part"))
 
 
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_large_sessions_are_stored_packed(spark, request, scratch, folder):
+    """Users with more than 20 log lines count as large here; each user still has one record and all events."""
+    data_dir = request.getfixturevalue(folder)
+    rows = sessions.session_container_job(spark, data_dir, f"{scratch}/out", large_lines=20)
+    assert_same_rows(rows_of(rows), duck(data_dir, Q.SESSION_CONTAINER_ROWS))
+    stored = [read_key_value_container(spark, f"{scratch}/out/{name}") for name in ("sessions", "large_sessions")]
+    keys = [r["key"] for records in stored for r in records.select("key").collect()]
+    assert len(keys) == len(set(keys)) == rows.select("user_id").distinct().count()
+    assert stored[0].filter(F.size("value.events") > 20).isEmpty() and not stored[1].isEmpty()
+
+
+def test_packed_events_keep_every_value(spark):
+    """More events than one piece holds, with a year that JSON times would change and text that JSON escapes."""
+    event = _event("VISIT", "FEATURES", "0000-01-01 00:00:00.000001", vin='"\\\u2028\x01é')
+    rows = [("u", i) + event[:13] + (None, i % 2 == 0, ["", "a:b"] if i % 3 else []) for i in range(2500)]
+    df = spark.createDataFrame(rows, "user_id string, seq int, " + EVENT_DDL).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+    back = unpacked_rows(packed_sessions(df).select("user_id", F.explode("events").alias("piece")))
+    assert back.dtypes == df.dtypes
+    as_text = [F.col(c).cast("string") if c == "event_time" else F.col(c) for c in df.columns]
+    assert_same_rows(rows_of(back.select(*as_text)), rows_of(df.select(*as_text)))
+
+
 def test_gap_split_in_small_slices_matches_sql(spark, sf):
     from ridgeline.operators.sessions import gap_sessions
     rows = session_rows(parse_events(read_table(spark, sf, "click_log")))
