@@ -45,14 +45,15 @@ PIECE_SCHEMA = ("array<struct<event_type:string,event_subtype:string,event_time:
 
 # ---------------------------------------------------------------------------------------------- rows
 
-def session_rows(events: DataFrame, key: str = "user_id", slice_rows: int = GROUP_SLICE_ROWS) -> DataFrame:
+def session_rows(events: DataFrame, key: str = "user_id", slice_rows: int = GROUP_SLICE_ROWS,
+                 large: DataFrame | None = None) -> DataFrame:
     """One row per distinct event of each ``key`` with ``seq`` in session order.
 
     Order: event time, type, subtype, then the remaining event fields in column order, nulls first,
     features compared element by element.  Users with more than ``slice_rows`` events are numbered by
-    several tasks.
+    several tasks; ``large`` names them where the caller knows them from ``large_groups``.
     """
-    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", slice_rows, once=True)
+    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", slice_rows, once=True, large=large)
     return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ridgeline.context import scratch_path, shared_root
 from ridgeline.functions.moments import moment_aggs, with_mean_variance
 from ridgeline.operators.clicklog import EVENT_FIELDS, parse_events, quarantine
+from ridgeline.operators.positions import GROUP_SLICE_ROWS, large_groups
 from ridgeline.operators.sessions import (
     DEFAULT_CLASS_RATES, DEFAULT_MAX_EVENTS, DEFAULT_SEED, SESSION_TYPES, STAT_COLUMNS, binning_outcomes, gap_sessions,
     class_subtype_moments, classify_sessions, delivered_sessions, drop_large_sessions, merge_stats, packed_sessions,
@@ -26,19 +27,22 @@ def _session_record(key: str = "user_id"):
     return F.struct(F.col(key).alias("user_id"), F.col("events"))
 
 
-def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_build_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      slice_rows: int = GROUP_SLICE_ROWS) -> DataFrame:
     """Sessions of distinct valid events per user, one row per event with its position ``seq``.
 
     Writes the rejected rows with their reason (``quarantine/``) and one line per session,
     ``user_id<TAB>{session JSON}`` with nulls shown (``sessions/``, gzipped text), from sorted rows, so that no session has to fit
     in memory.  The numbered rows are checkpointed once and both the delivered lines and the returned rows are read
-    from there.
+    from there.  Each user's rows lie together in the checkpoint, so only users numbered in slices are shuffled again.
     """
     out = output_dir or scratch_path(spark, "session_build")
     raw = read_table(spark, data_dir, "click_log")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    rows = session_rows(parse_events(raw)).checkpoint(eager=True)
-    write_grouped_record_text(rows, "user_id", "seq", EVENT_FIELDS, f"{out}/sessions", compression="gzip")
+    events = parse_events(raw)
+    large = large_groups(events, ["user_id"], slice_rows)
+    rows = session_rows(events, slice_rows=slice_rows, large=large).checkpoint(eager=True)
+    write_grouped_record_text(rows, "user_id", "seq", EVENT_FIELDS, f"{out}/sessions", compression="gzip", spread=large)
     return rows
 
 

@@ -5,12 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.sessions import classify_sessions, packed_sessions, per_subtype_counts, session_rows, unpacked_rows
+from ridgeline.operators.sessions import (classify_sessions, packed_sessions, per_subtype_counts, session_arrays, session_rows,
+                                          unpacked_rows)
 from ridgeline.operators.clicklog import parse_events
 from ridgeline.operators.positions import number_within_groups
 from ridgeline.plans import sessions
 from ridgeline.plans import sessions_sql as Q
 from ridgeline.sources.containers import read_key_value_container
+from ridgeline.sources.sinks import write_record_text
 from ridgeline.sources.tables import read_table
 from ridgeline.streaming import jobs as streams
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -152,6 +154,31 @@ def test_session_lines_are_stored_compressed(spark, odd, scratch):
     assert all(name.endswith(".gz") for name in os.listdir(f"{scratch}/out/sessions") if name.startswith("part"))
 
 
+def test_session_lines_are_written_without_another_shuffle(spark, odd, scratch, monkeypatch):
+    kind, shuffled = type(spark.range(0)), []
+    repartition = kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda self, *by: shuffled.append(by) or repartition(self, *by))
+    sessions.session_build_job(spark, odd, f"{scratch}/out")
+    assert shuffled == [("user_id",)]
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_sessions_numbered_in_slices_have_one_line(spark, request, scratch, folder):
+    """Users with more than 20 events are numbered in slices here, which lie in several partitions."""
+    data_dir = request.getfixturevalue(folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = sessions.session_build_job(spark, data_dir, f"{scratch}/out", slice_rows=20)
+        places = rows.select("user_id", F.spark_partition_id().alias("part")).distinct()
+        assert places.count() > places.select("user_id").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows(rows_of(rows), duck(data_dir, Q.SESSION_ROWS))
+    write_record_text(session_arrays(rows), "user_id", F.struct("user_id", "events"), f"{scratch}/arrays")
+    lines, arrays = (sorted(r["value"] for r in spark.read.text(f"{scratch}/{p}").collect()) for p in ("out/sessions", "arrays"))
+    assert lines == arrays
+
+
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_large_sessions_are_stored_packed(spark, request, scratch, folder):
     """Users with more than 20 log lines count as large here; each user still has one record and all events."""

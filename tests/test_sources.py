@@ -103,7 +103,9 @@ def test_long_record_lines_equal_those_of_arrays(spark, scratch):
     sinks.write_grouped_record_text(table, "user", "seq", ["text", "n"], f"{scratch}/pieces")
     events = F.transform(F.array_sort(F.collect_list(F.struct("seq", F.struct("text", "n").alias("e")))), lambda x: x["e"])
     sinks.write_record_text(table.groupBy("user").agg(events.alias("events")), "user", F.struct("user", "events"), f"{scratch}/arrays")
-    pieces, arrays = (sorted(r["value"] for r in spark.read.text(f"{scratch}/{p}").collect()) for p in ("pieces", "arrays"))
-    assert pieces == arrays and len(pieces) == 40
+    whole = table.filter("user != 'u6'").repartition("user").unionByName(table.filter("user = 'u6'")).checkpoint()
+    sinks.write_grouped_record_text(whole, "user", "seq", ["text", "n"], f"{scratch}/spread", spread=spark.createDataFrame([("u6",)], "user string"))
+    pieces, spread, arrays = (sorted(r["value"] for r in spark.read.text(f"{scratch}/{p}").collect()) for p in ("pieces", "spread", "arrays"))
+    assert pieces == spread == arrays and len(pieces) == 40
     sinks.write_grouped_record_text(table.limit(0), "user", "seq", ["text"], f"{scratch}/none")
     assert spark.read.text(f"{scratch}/none").count() == 0
