session_upsert_merge: sessions are numbered and stored with one shuffle

Symptom: session_upsert_merge shuffled every event twice for each write, by user to number it and by bucket to store it.
Evidence: over 1.65 million log lines the merge moved 250 MB by user and then 249 MB by bucket, and the first write before it did the same with half of the lines.
Fix: rows are dealt in ranges of bucket and user before they are numbered, so they can be stored as they lie. Finding the ranges reads the rows once more, so the first half of the log is typed once and kept for that, as the second half already was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 1196 s, shuffle 7.77 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.36 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 1208 -> 1141 MB; at 6 GB of input CPU 6228 -> 5672 s, shuffle 47.37 -> 25.65 GB, spill 0.60 -> 0.23 GB, read 17.78 -> 14.37 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 2315 -> 1812 MB; with hot keys, at 1 GB of input CPU 1532 -> 1221 s, shuffle 8.44 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.44 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 1342 -> 1342 MB.

@@ -46,15 +46,20 @@ PIECE_SCHEMA = ("array<struct<event_type:string,event_subtype:string,event_time:
 # ---------------------------------------------------------------------------------------------- rows
 
 def session_rows(events: DataFrame, key: str = "user_id", slice_rows: int = GROUP_SLICE_ROWS,
-                 large: DataFrame | None = None) -> DataFrame:
+                 large: DataFrame | None = None, bucket: Column | None = None) -> DataFrame:
     """One row per distinct event of each ``key`` with ``seq`` in session order.
 
     Order: event time, type, subtype, then the remaining event fields in column order, nulls first,
     features compared element by element.  Users with more than ``slice_rows`` events are numbered by
     several tasks; ``large`` names them where the caller knows them from ``large_groups``.
+
+    With ``bucket``, which each key must have one of, rows also have that column and lie in its order.
     """
-    numbered = number_within_groups(events.select(key, *EVENT_FIELDS), [key], SESSION_ORDER, "seq", slice_rows, once=True, large=large)
-    return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS)
+    buckets = [] if bucket is None else [bucket.alias("bucket")]
+    keys = ["bucket", key] if buckets else [key]
+    numbered = number_within_groups(events.select(*buckets, key, *EVENT_FIELDS), keys, SESSION_ORDER, "seq", slice_rows, once=True,
+                                    large=large, ranged=bool(buckets))
+    return numbered.select(key, F.col("seq").cast("int"), *EVENT_FIELDS, *keys[:-1])
 
 
 def gap_sessions(rows: DataFrame, gap_minutes: int = 30, key: str = "user_id",

@@ -104,8 +104,10 @@ def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
 
 def write_sessions_table(rows: DataFrame, path: str, buckets: int) -> None:
     """Store session rows partitioned by a hash bucket of the user, so a merge writes only the
-    buckets its users fall in."""
-    replace_partitions(rows.withColumn("bucket", key_bucket(["user_id"], buckets)), path, "bucket")
+    buckets its users fall in.  Rows that have their ``bucket`` from ``session_rows`` are written as they lie."""
+    if "bucket" not in rows.columns:
+        rows = rows.withColumn("bucket", key_bucket(["user_id"], buckets)).hint("rebalance", "bucket")
+    replace_partitions(rows, path, "bucket")
 
 
 def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, buckets: int) -> DataFrame:
@@ -121,7 +123,7 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     stored = current_rows(spark, path, "bucket", schema)
     touched = new.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
     in_touched = stored.join(F.broadcast(touched), "bucket", "left_semi").select("user_id", *EVENT_FIELDS)
-    merged = session_rows(in_touched.unionByName(new)).withColumn("bucket", key_bucket(["user_id"], buckets))
+    merged = session_rows(in_touched.unionByName(new), bucket=key_bucket(["user_id"], buckets))
     replace_partitions(merged, path, "bucket")
     return current_rows(spark, path, "bucket", schema)
 
@@ -159,7 +161,9 @@ def session_upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store sessions of the earlier half of the log (by file order), then upsert the rest into them."""
     out = output_dir or scratch_path(spark, "session_upsert")
     earlier, batch = split_by_file_order(read_table(spark, data_dir, "click_log"))
-    write_sessions_table(session_rows(parse_events(earlier)), f"{out}/sessions", buckets)
+    shared_root(spark)
+    events = parse_events(earlier).checkpoint(eager=True)  # typed once: they are counted, dealt into ranges and numbered
+    write_sessions_table(session_rows(events, bucket=key_bucket(["user_id"], buckets)), f"{out}/sessions", buckets)
     table = upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
     return table.select("user_id", "seq", *EVENT_FIELDS)
 

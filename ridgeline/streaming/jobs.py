@@ -79,7 +79,8 @@ def run_click_stream_sessions(spark: SparkSession, data_dir: str, out: str, buck
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        replace_partitions(quarantine(batch).withColumn("batch", F.lit(batch_id)), f"{out}/quarantine", "batch")
+        rejected = quarantine(batch).withColumn("batch", F.lit(batch_id))
+        replace_partitions(rejected.hint("rebalance", "batch"), f"{out}/quarantine", "batch")
         upsert_sessions(spark, f"{out}/sessions", parse_events(batch), buckets)
         batch.unpersist()
 
@@ -127,7 +128,7 @@ def run_click_stream_hourly_counts(spark: SparkSession, data_dir: str, out: str,
         events = dedup_events(parse_events(batch)).withColumn("day", F.to_date("event_time"))
         merged = merge_distinct(spark, f"{out}/events", events, "day")
         hourly = hourly_counts(merged.drop("day")).withColumn("day", F.to_date("hour_start"))
-        replace_partitions(hourly, f"{out}/hourly", "day")
+        replace_partitions(hourly.hint("rebalance", "day"), f"{out}/hourly", "day")
 
     return _start(_stream(spark, data_dir, "click_log", max_files), out, "click_stream_hourly_counts", handle,
                   trigger=trigger)
@@ -153,7 +154,7 @@ def run_click_stream_vin_engagement(spark: SparkSession, data_dir: str, out: str
                  .withColumn("bucket", key_bucket(["vin"], buckets)))
         merged = merge_distinct(spark, f"{out}/facts", facts, "bucket")
         engagement = vin_engagement_with_clicks(merged, "user_id").withColumn("bucket", key_bucket(["vin"], buckets))
-        replace_partitions(engagement, f"{out}/engagement", "bucket")
+        replace_partitions(engagement.hint("rebalance", "bucket"), f"{out}/engagement", "bucket")
 
     return _start(_stream(spark, data_dir, "click_log", max_files), out, "click_stream_vin_engagement", handle,
                   trigger=trigger)
@@ -179,7 +180,7 @@ def run_mail_stream_index(spark: SparkSession, data_dir: str, out: str, buckets:
         merged = merge_distinct(spark, f"{out}/postings", postings, "bucket")
         index = (merged.groupBy("bucket", "role", "address")
                  .agg(F.sort_array(F.collect_list("message_id")).alias("message_ids")))
-        replace_partitions(index, f"{out}/index", "bucket")
+        replace_partitions(index.hint("rebalance", "bucket"), f"{out}/index", "bucket")
 
     return _start(_stream(spark, data_dir, "mail_lines", max_files), out, "mail_stream_index", handle,
                   trigger=trigger)

@@ -59,11 +59,12 @@ def current_rows(spark: SparkSession, path: str, partition_col: str, schema: Str
 def write_version(content: DataFrame, path: str, partition_col: str) -> str:
     """Write the new content of some partitions where no reader sees it yet, and return its version.
 
-    Spark splits large partitions over several writing tasks and joins small ones.
+    Each task writes a file for every partition that it has rows of, so ``content`` comes with the hint "rebalance", by
+    which Spark splits large partitions over several tasks and joins small ones, or already lies in the partitions' order.
     """
     latest = max((row["version"] for row in _published(content.sparkSession, path)), default="0")
     version = f"{int(latest.split('-')[0]) + 1:012d}-{uuid.uuid4().hex}"
-    content.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{path}/data/version={version}")
+    content.write.partitionBy(partition_col).parquet(f"{path}/data/version={version}")
     return version
 
 
@@ -104,7 +105,7 @@ def replace_keys(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     in_touched = stored.join(updates.select("bucket").distinct(), "bucket", "left_semi")
     upd_keys = updates.select(*keys)
     kept = in_touched.join(upd_keys, _null_safe_on(in_touched, upd_keys, keys), "left_anti")
-    replace_partitions(kept.select(*updates.columns).unionByName(updates), path, "bucket")
+    replace_partitions(kept.select(*updates.columns).unionByName(updates).hint("rebalance", "bucket"), path, "bucket")
 
 
 def merge_distinct(spark: SparkSession, path: str, new_rows: DataFrame, partition_col: str) -> DataFrame:
@@ -112,4 +113,4 @@ def merge_distinct(spark: SparkSession, path: str, new_rows: DataFrame, partitio
     stored = current_rows(spark, path, partition_col, new_rows.schema)
     touched = new_rows.select(partition_col).distinct()
     merged = stored.join(touched, partition_col, "left_semi").select(*new_rows.columns).unionByName(new_rows).distinct()
-    return replace_partitions(merged, path, partition_col)
+    return replace_partitions(merged.hint("rebalance", partition_col), path, partition_col)

@@ -15,6 +15,7 @@ from ridgeline.sources.containers import read_key_value_container
 from ridgeline.sources.sinks import write_record_text
 from ridgeline.sources.tables import read_table
 from ridgeline.streaming import jobs as streams
+from ridgeline.streaming.tables import key_bucket
 from tests.helpers import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -148,6 +149,26 @@ def test_upsert_joins_no_whole_sessions(spark, odd, scratch, monkeypatch):
     assert "LeftAnti" not in plan
 
 
+def test_stored_sessions_pass_one_shuffle(spark, odd, scratch, monkeypatch):
+    stored, write = [], sessions.replace_partitions
+    monkeypatch.setattr(sessions, "replace_partitions", lambda content, *to: stored.append(content) or write(content, *to))
+    sessions.session_upsert_merge(spark, odd, scratch)
+    for content in stored:
+        plan = content._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning(bucket") == 1 and "REBALANCE" not in plan
+    assert len(stored) == 2
+
+
+@pytest.mark.parametrize("slice_rows", [20, 1000])
+def test_sessions_numbered_in_buckets_equal_others(spark, odd, slice_rows):
+    """With nulls and repeated rows, and with users that are numbered in slices or not."""
+    events = parse_events(read_table(spark, odd, "click_log")).checkpoint()
+    events = events.unionByName(events.filter("event_type = 'CLICK'").withColumn("user_id", F.lit(None).cast("string")))
+    bucket = key_bucket(["user_id"], 4)
+    rows = session_rows(events, slice_rows=slice_rows, bucket=bucket)
+    assert_same_rows(rows_of(rows), rows_of(session_rows(events).withColumn("bucket", bucket)))
+
+
 def test_session_lines_are_stored_compressed(spark, odd, scratch):
     users = sessions.session_build_job(spark, odd, f"{scratch}/out").select("user_id").distinct().count()
     assert spark.read.text(f"{scratch}/out/sessions").count() == users
