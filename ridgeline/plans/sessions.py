@@ -121,8 +121,8 @@ def upsert_sessions(spark: SparkSession, path: str, new_events: DataFrame, bucke
     new = new_events.select("user_id", *EVENT_FIELDS).checkpoint(eager=True)  # typed once, for all the uses below
     schema = session_table_schema(new.schema)
     stored = current_rows(spark, path, "bucket", schema)
-    touched = new.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct()
-    in_touched = stored.join(F.broadcast(touched), "bucket", "left_semi").select("user_id", *EVENT_FIELDS)
+    touched = [r["bucket"] for r in new.select(key_bucket(["user_id"], buckets).alias("bucket")).distinct().collect()]
+    in_touched = stored.filter(F.col("bucket").isin(touched)).select("user_id", *EVENT_FIELDS)
     merged = session_rows(in_touched.unionByName(new), bucket=key_bucket(["user_id"], buckets))
     replace_partitions(merged, path, "bucket")
     return current_rows(spark, path, "bucket", schema)

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: What Spark tells of files that it lists; the content is read only if it is selected.
+FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """Stable hash bucket of the key columns (nulls hash consistently)."""
@@ -68,12 +71,20 @@ def write_version(content: DataFrame, path: str, partition_col: str) -> str:
     return version
 
 
+def written_parts(spark: SparkSession, path: str, version: str, partition: StructField) -> DataFrame:
+    """The value of the ``partition`` column for each file of ``version``, from a listing of the files: no row is read."""
+    folder = f"{path}/data/version={version}"
+    if partition.name not in spark.read.format("binaryFile").load(folder).columns:  # an update without rows has no partition
+        return spark.createDataFrame([], StructType([partition]))
+    schema = StructType([*StructType.fromDDL(FILE_FIELDS).fields, partition])
+    return spark.read.format("binaryFile").schema(schema).option("basePath", folder).load(folder).select(partition.name)
+
+
 def publish(spark: SparkSession, path: str, partition_col: str, version: str, schema: StructType) -> DataFrame:
     """Let readers see the partitions of ``version`` in place of earlier ones, and return their rows."""
-    rows = _read_versions(spark, path, [version], schema).select(*schema.names)
-    parts = rows.select(F.col(partition_col).cast("string").alias("part")).distinct()
+    parts = written_parts(spark, path, version, schema[partition_col]).select(F.col(partition_col).cast("string").alias("part")).distinct()
     parts.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
-    return rows
+    return _read_versions(spark, path, [version], schema).select(*schema.names)
 
 
 def replace_partitions(content: DataFrame, path: str, partition_col: str) -> DataFrame:

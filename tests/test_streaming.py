@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridgeline.plans import clicklog_sql, indexes_sql, sessions_sql, text_sql
+from ridgeline.plans import clicklog_sql, indexes_sql, sessions, sessions_sql, text_sql
 from ridgeline.plans.sessions import session_build_job, session_upsert_merge
 from ridgeline.streaming import jobs, tables
 from tests.helpers import assert_same_rows, duck, rows_of
@@ -118,3 +118,20 @@ def test_updates_replace_whole_partitions(spark, scratch):
         tables.replace_partitions(spark.createDataFrame(rows, schema), path, "day")
     assert_same_rows(rows_of(tables.current_rows(spark, path, "day", schema)), [(1, "a"), (4, "b"), (5, "c"), (6, None)])
     assert sorted(str(r["part"]) for r in tables.superseded(spark, path).collect()) == ["None", "b"]
+
+
+def test_updated_partitions_are_named_without_reading_rows(spark, scratch):
+    """One entry for each file, though files hold many rows; names may look like numbers, hold signs or be missing."""
+    days = ["01", "1", "a/b=c%20:", "2024-01-05", None]
+    content = spark.range(500).selectExpr("id", "id % 5 as k").join(spark.createDataFrame(list(enumerate(days)), "k long, day string"), "k").coalesce(1)
+    version = tables.write_version(content, scratch, "day")
+    assert sorted(str(r["day"]) for r in tables.written_parts(spark, scratch, version, content.schema["day"]).collect()) == sorted(map(str, days))
+    tables.publish(spark, scratch, "day", version, content.schema)
+    assert_same_rows(rows_of(tables.current_rows(spark, scratch, "day", content.schema)), rows_of(content))
+
+
+def test_upsert_looks_for_touched_buckets_once(spark, odd, scratch, monkeypatch):
+    stored, write = [], sessions.replace_partitions
+    monkeypatch.setattr(sessions, "replace_partitions", lambda content, *to: stored.append(content) or write(content, *to))
+    session_upsert_merge(spark, odd, scratch)
+    assert "Join" not in stored[-1]._jdf.queryExecution().optimizedPlan().toString()
